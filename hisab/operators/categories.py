@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from hisab.constants import DEFAULT_CATEGORY_TREE
 from hisab.functions.trees import apply_edit, json_object_paths
+from hisab.session import ship_to_workers
 
 NODE_SCHEMA = "ledger_id long, region string, path array<string>"
 TREE_KEYS = ["ledger_id", "region"]
@@ -99,6 +100,7 @@ def apply_category_edits(nodes: DataFrame, edits: DataFrame, actions: list[str]
     edited_keys = kept_edits.select(*TREE_KEYS).distinct()
     untouched = current.join(edited_keys, TREE_KEYS, "left_anti")
     touched = current.join(edited_keys, TREE_KEYS, "left_semi")
+    ship_to_workers(nodes.sparkSession)
     edited = (touched.groupBy(*TREE_KEYS).cogroup(kept_edits.groupBy(*TREE_KEYS))
               .applyInPandas(_edit_tree_group, NODE_SCHEMA))
     return untouched.unionByName(edited)
@@ -112,6 +114,7 @@ def nested_object_paths(texts: pd.Series) -> pd.Series:
 
 def tree_nodes_from_json(trees: DataFrame, tree_col: str, key_cols: list[str]) -> DataFrame:
     """Explode a column of region -> nested-object JSON into (keys..., region, path) node rows."""
+    ship_to_workers(trees.sparkSession)
     paths = trees.select(*key_cols, F.explode(nested_object_paths(F.col(tree_col))).alias("p"))
     return paths.where(F.size("p") >= 2).select(
         *key_cols, F.col("p")[0].alias("region"), F.slice("p", 2, F.size("p") - 1).alias("path"))

@@ -24,17 +24,22 @@ DEFAULT_BUCKET_WIDTH = 4096
 
 
 def position_within(df: DataFrame, partition_cols: Sequence[str], order_col: str, tiebreak_col: str,
-                    out_col: str = "ordinal", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out_col``: the 1-based position by (order_col, tiebreak_col) within partition_cols.
+                    out_col: str = "ordinal", bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    leading_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``out_col``: the 1-based position by (leading_cols, order_col, tiebreak_col) within partition_cols.
 
-    ``order_col`` must be an integral, non-null column (an entry sequence).
+    ``order_col`` must be an integral, non-null column (an entry sequence);
+    ``leading_cols`` are coarser sort keys (such as a record kind) that
+    come before it.
     """
     parts = list(partition_cols)
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(int(bucket_width))))
+    leading = list(leading_cols)
+    bucketed = df.withColumn(
+        "_bucket", F.struct(*leading, F.floor(F.col(order_col) / F.lit(int(bucket_width))).alias("_b")))
     counts = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(*parts, "_bucket").orderBy(order_col, tiebreak_col)
+    local = Window.partitionBy(*parts, "_bucket").orderBy(*leading, order_col, tiebreak_col)
     ranked = bucketed.withColumn("_local", F.row_number().over(local))
     return (ranked.join(offsets, [*parts, "_bucket"])
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))

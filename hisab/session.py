@@ -75,3 +75,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
+
+
+_SHIPPED_APPS: set[str] = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, for the few operators that run Python in tasks.
+
+    On a cluster the package is installed on the executors (or passed with
+    ``--py-files``) by whoever deploys the job, so nothing happens here.  A
+    local session gets a zip of the package added to its Python path once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED_APPS:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="hisab-py-"), "hisab.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED_APPS.add(sc.applicationId)
