@@ -85,7 +85,12 @@ def monthly_summary(flows: DataFrame, default_rate: float = DEFAULT_RATE) -> Dat
     investing raises it (the ledger's long-standing formula);
     ``cash_balance`` adds it.  Values are per month, not running totals.
     """
-    a = align_months(flows)
+    return summary_from_measures(monthly_measures(flows), default_rate)
+
+
+def summary_from_measures(measures: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """The summary columns from per-month measure sums (null where a measure has no row)."""
+    a = measures.select("ledger_id", "month", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES])
     bd_eur = F.col("bd_exp_tk") / F.lit(float(default_rate))
     net_inv = F.col("returns") - F.col("investments")
     spent = F.col("income") - F.col("ger_exp") - bd_eur
