@@ -250,3 +250,14 @@ SELECT entry_id, CAST(date_trunc('month', date) AS DATE) AS month, year,
        isodow(date) >= 6 AS is_weekend
 FROM posted_expenses
 """
+
+POST_ENTRY_BATCHES_SQL = f"""WITH checks AS ({VALIDATE_RECORDS_SQL}),
+ledgers AS (SELECT DISTINCT ledger_id FROM checks),
+kinds(kind) AS (VALUES ('income'), ('expense'), ('investment'), ('deposit'))
+SELECT l.ledger_id, k.kind,
+       count(c.entry_id) FILTER (WHERE c.reject_reason IS NULL) AS accepted,
+       count(c.reject_reason) AS rejected
+FROM ledgers l CROSS JOIN kinds k
+LEFT JOIN checks c ON c.ledger_id = l.ledger_id AND c.kind = k.kind
+GROUP BY l.ledger_id, k.kind
+"""

@@ -82,3 +82,8 @@ def test_import_returns_upserted_settings(spark, odd_dir, scratch):
     expected = file_jobs.merge_json_imports(spark, odd_dir).toPandas()
     assert_same_rows(out.select(*expected.columns), expected, ["ledger_id"])
     assert store.read_published(spark, scratch, "category_nodes").count() > 0
+
+
+def test_posting_counts_match_sql(spark, odd_dir, scratch):
+    assert_same_rows(batch_runs.post_entry_batches(spark, odd_dir, scratch),
+                     duckdb_frame(odd_dir, sql.POST_ENTRY_BATCHES_SQL), ["ledger_id", "kind"])
