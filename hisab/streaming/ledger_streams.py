@@ -39,7 +39,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if store.is_directory(spark, path):
+        return reader.parquet(path)
+    # A table held as one file: watch its folder for that file name only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
