@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hisab.constants import BD, INVESTMENT
 from hisab.functions.amounts import share_pct
 from hisab.functions.dates import month_start
-from hisab.operators.pivots import long_pivot, with_margins
+from hisab.operators.pivots import long_pivot
 
 LEVEL_KEYS = {1: "category", 2: "subcategory", 3: "subsubcategory"}
 
@@ -52,7 +52,10 @@ def monthly_pivot(expenses: DataFrame, key_col: str, year: int | None = None, re
 
 def pivot_margins(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
     """The month x category pivot with row, column and grand totals."""
-    return with_margins(monthly_pivot(expenses, "category", year, region), ["ledger_id"], "month", "category")
+    kept = filter_expenses(expenses, year=year, region=region)
+    rows = kept.select("ledger_id", month_start("date").alias("month"), "category",
+                       F.col(report_measure(region)).alias("measure"))
+    return long_pivot(rows, ["ledger_id"], "month", "category", "measure", margins=True)
 
 
 def expense_drilldown_report(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
@@ -75,8 +78,7 @@ def expense_drilldown_report(expenses: DataFrame, year: int | None = None, regio
     ]
     out = None
     for level, groups, key in levels:
-        cells = long_pivot(rows, groups, "month", key, "measure")
-        part = with_margins(cells, groups, "month", key).select(
+        part = long_pivot(rows, groups, "month", key, "measure", margins=True).select(
             "ledger_id", F.lit(level).alias("level"),
             F.col("parent_category") if "parent_category" in groups else null.alias("parent_category"),
             F.col("parent_subcategory") if "parent_subcategory" in groups else null.alias("parent_subcategory"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hisab.functions.dates import day_label, days_of_month, is_saturday, is_weekend, month_label, month_start
-from hisab.operators.pivots import daily_periods, long_pivot, with_margins
+from hisab.operators.pivots import daily_periods, long_pivot
 
 
 def with_calendar(expenses: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def daily_drilldown_report(expenses: DataFrame, region: str | None = None) -> Da
     kept = expenses if region is None else expenses.where(F.col("region") == F.lit(region))
     rows = kept.select("ledger_id", month_start("date").alias("month"), F.col("date").alias("day"),
                        "category", "amount_eur")
-    cells = long_pivot(rows, ["ledger_id", "month"], "day", "category", "amount_eur", daily_periods("month"))
-    full = with_margins(cells, ["ledger_id", "month"], "day", "category")
+    full = long_pivot(rows, ["ledger_id", "month"], "day", "category", "amount_eur", daily_periods("month"),
+                      margins=True)
     return full.select(
         "ledger_id", "month", "day", "category",
         day_label("day").alias("day_label"),

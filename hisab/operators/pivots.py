@@ -5,10 +5,12 @@ Column sets depend on the data, so the operators return long form: one
 row per (group, period, key) cell, with 0 for an empty cell.  A caller
 who wants wide form pivots the long result on an explicit value list.
 
-The grid is built per group (a ledger, or a ledger and parent category):
-the group's distinct keys are paired with its periods.  Periods come from
-the calendar (months of the data, or days of one month), so the array
-exploded per key is bounded by the calendar, not by the number of rows.
+Only the non-empty cells are aggregated from the input rows.  For each
+(group, key) they are folded into a small map of period -> amount, whose
+size is bounded by the calendar (months of the data, or days of one
+month).  Exploding the group's periods against that map gives the dense
+grid without a join, and the margins come from the same small aggregates,
+so the dense grid is produced once and never shuffled.
 """
 
 from __future__ import annotations
@@ -20,53 +22,72 @@ from pyspark.sql import functions as F
 
 from hisab.functions.dates import days_of_month
 
+Periods = Callable[[], Column]
+
 
 def sum_cells(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_col: str,
               measure_col: str) -> DataFrame:
-    """Sum the measure per group, period and key (partial aggregation happens map-side)."""
+    """Non-empty cells: the measure summed per group, period and key (partial sums map-side)."""
     return rows.groupBy(*group_cols, period_col, key_col).agg(F.sum(measure_col).alias("amount"))
 
 
-def fill_grid(cells: DataFrame, group_cols: Sequence[str], period_col: str, key_col: str,
-              periods: Callable[[], Column] | None = None) -> DataFrame:
-    """Complete ``cells`` to every period x key of each group, with 0 in empty cells.
+def _period_list(cells: DataFrame, group_cols: list[str], period_col: str,
+                 periods: Periods | None) -> DataFrame | None:
+    """Each group's observed periods as a sorted array, when periods are not given by the calendar."""
+    if periods is not None:
+        return None
+    return cells.groupBy(*group_cols).agg(F.array_sort(F.collect_set(period_col)).alias("_periods"))
 
-    ``periods`` returns an array column over the group columns giving every
-    period of a group (for instance all days of the group's month).  Without
-    it, a group's periods are the distinct periods observed in its cells.
-    """
-    group_cols = list(group_cols)
-    keys = cells.select(*group_cols, key_col).distinct()
+
+def _explode_periods(df: DataFrame, group_cols: list[str], period_col: str, periods: Periods | None,
+                     observed: DataFrame | None) -> DataFrame:
     if periods is None:
-        observed = cells.groupBy(*group_cols).agg(F.collect_set(period_col).alias("_periods"))
-        grid = keys.join(observed, group_cols).select(*group_cols, F.explode("_periods").alias(period_col), key_col)
-    else:
-        grid = keys.select(*group_cols, F.explode(periods()).alias(period_col), key_col)
-    return (grid.join(cells, [*group_cols, period_col, key_col], "left")
-            .select(*group_cols, period_col, key_col, F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount")))
+        df = df.join(observed, group_cols)
+        return df.withColumn(period_col, F.explode("_periods")).drop("_periods")
+    return df.withColumn(period_col, F.explode(periods()))
 
 
-def long_pivot(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_col: str,
-               measure_col: str, periods: Callable[[], Column] | None = None) -> DataFrame:
-    """Sum ``measure_col`` into a zero-filled period x key grid per group."""
-    return fill_grid(sum_cells(rows, group_cols, period_col, key_col, measure_col),
-                     group_cols, period_col, key_col, periods)
+def _lookup(map_col: str, key: str) -> Column:
+    return F.coalesce(F.try_element_at(F.col(map_col), F.col(key)), F.lit(0.0))
 
 
-def with_margins(cells: DataFrame, group_cols: Sequence[str], period_col: str, key_col: str) -> DataFrame:
-    """Add row totals (key null), column totals (period null) and the grand total (both null).
+def long_pivot(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_col: str,
+               measure_col: str, periods: Periods | None = None, margins: bool = False) -> DataFrame:
+    """Sum ``measure_col`` into a zero-filled period x key grid per group, optionally with margins.
 
-    One grouping-sets aggregation produces all four levels in a single
-    shuffle.  Keys and periods must not be null in ``cells``.
+    ``periods`` returns an array column over the group columns giving every
+    period of a group (for instance all days of the group's month); without
+    it, a group's periods are those observed in its rows.  Margins add row
+    totals (key null), column totals (period null) and the grand total
+    (both null).  Keys and periods of the input must not be null.
     """
     group_cols = list(group_cols)
-    sets = [[period_col, key_col], [period_col], [key_col], []]
-    out = cells.groupingSets(
-        [[*group_cols, *s] for s in sets], *group_cols, period_col, key_col
-    ).agg(F.sum("amount").alias("amount"))
-    return out.select(*group_cols, period_col, key_col, "amount")
-
-
-def daily_periods(month_col: str = "month") -> Callable[[], Column]:
+    cells = sum_cells(rows, group_cols, period_col, key_col, measure_col)
+    observed = _period_list(cells, group_cols, period_col, periods)
+    per_key = cells.groupBy(*group_cols, key_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"))
+    dense = (_explode_periods(per_key, group_cols, period_col, periods, observed)
+             .select(*group_cols, period_col, key_col, _lookup("_by_period", period_col).alias("amount")))
+    if not margins:
+        return dense
+
+    null_key = F.lit(None).cast(rows.schema[key_col].dataType)
+    null_period = F.lit(None).cast(rows.schema[period_col].dataType)
+    column_totals = per_key.select(
+        *group_cols, null_period.alias(period_col), key_col,
+        F.aggregate(F.array_sort(F.map_values("_by_period")), F.lit(0.0), lambda acc, x: acc + x).alias("amount"))
+    per_period = cells.groupBy(*group_cols, period_col).agg(F.sum("amount").alias("amount"))
+    per_group = per_period.groupBy(*group_cols).agg(
+        F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"),
+        F.sum("amount").alias("_total"))
+    row_totals = (_explode_periods(per_group, group_cols, period_col, periods, observed)
+                  .select(*group_cols, period_col, null_key.alias(key_col),
+                          _lookup("_by_period", period_col).alias("amount")))
+    grand = per_group.select(*group_cols, null_period.alias(period_col), null_key.alias(key_col),
+                             F.col("_total").alias("amount"))
+    return dense.unionByName(row_totals).unionByName(column_totals).unionByName(grand)
+
+
+def daily_periods(month_col: str = "month") -> Periods:
     """Every calendar day of the group's month."""
     return lambda: days_of_month(F.col(month_col))

@@ -39,8 +39,18 @@ AMOUNT_COLUMN = {
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
-    """One row per ``entry_id``; replays are exact copies, so any copy will do."""
-    return entries.dropDuplicates(["entry_id"])
+    """One row per ``entry_id``; replays are exact copies, so any copy will do.
+
+    In a batch, whole-row ``distinct`` is a hash aggregation on the row,
+    while ``dropDuplicates`` on the id needs ``first`` over text columns,
+    which Spark can only run as a slower sort-based aggregation.  Because a
+    replay repeats the entire row, both keep the same rows.  On a stream,
+    ``dropDuplicates`` keeps a state store of seen ids, so a replay arriving
+    any time later is still dropped.
+    """
+    if entries.isStreaming:
+        return entries.dropDuplicates(["entry_id"])
+    return entries.distinct()
 
 
 def _amount_reason(amount: Column) -> Column:

@@ -48,22 +48,28 @@ def _with_year(kind: str, df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("entered_date")) if kind == "deposit" else df
 
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str],
+                cluster_by: list[str]) -> None:
     """Append rows whose ``entry_id`` the table at ``path`` does not hold yet.
 
-    The anti join is on the partition columns too, so Spark prunes the
-    stored table to the (ledger, year) partitions this batch touches.
+    Files are partitioned by ``partition_by`` (year) and sorted by
+    ``cluster_by`` (ledger, entry order) inside: a few large files per
+    partition whose row-group statistics let a ledger filter skip the rest.
+    The rebalance lets adaptive execution size the write tasks, splitting a
+    very large ledger-year over several tasks.  The anti join includes the
+    partition columns, so only touched partitions are read.
     """
     if store.exists(spark, path):
         stored = spark.read.parquet(path).select(*partition_by, "entry_id")
         df = df.join(stored, [*partition_by, "entry_id"], "left_anti")
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    (df.hint("rebalance", *partition_by, cluster_by[0]).sortWithinPartitions(*partition_by, *cluster_by)
+     .write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
 def post_entry_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Post the four entry logs into the store and report accepted and rejected entries.
 
-    Replays count once, posted rows are appended by ledger and year,
+    Replays count once, posted rows are appended by year and clustered by ledger,
     rejected entries go to a quarantine with their reason, and a second run
     on the same input adds nothing.  Returns one row per ledger with any
     entry and per kind: ``accepted`` and ``rejected`` distinct entries.
@@ -74,10 +80,12 @@ def post_entry_batches(spark: SparkSession, folder: str, root: str | None = None
     for kind in KINDS:
         entries = t.table(ENTRY_TABLES[kind])
         posted = _with_year(kind, POSTERS[kind](entries))
-        _append_new(spark, posted, _posted_path(root, kind), ["ledger_id", "year"])
+        _append_new(spark, posted, _posted_path(root, kind), ["year"], ["ledger_id", "seq"])
         rejects = (entries.withColumn("reject_reason", posting.reject_reason(kind))
-                   .where(F.col("reject_reason").isNotNull()).dropDuplicates(["entry_id"]))
-        _append_new(spark, rejects, _quarantine_path(root, kind), ["ledger_id"])
+                   .where(F.col("reject_reason").isNotNull()))
+        rejects = posting.distinct_entries(rejects)
+        _append_new(spark, rejects.withColumn("year", F.year("entered_at")), _quarantine_path(root, kind),
+                    ["year"], ["ledger_id", "seq"])
         checks.append(posting.validate_entries(entries, kind))
     return batch_counts(checks)
 
@@ -183,7 +191,8 @@ def merge_summary_months(stored: DataFrame, all_flows: DataFrame, new_flows: Dat
 
 def store_monthly_summary(flows: DataFrame, path: str) -> None:
     """Write a monthly summary table partitioned by month (the table the upsert maintains)."""
-    cashflow.monthly_summary(flows).write.mode("overwrite").partitionBy("month").parquet(path)
+    (cashflow.monthly_summary(flows).hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
 def upsert_monthly_summary(spark: SparkSession, path: str, all_flows: DataFrame, new_flows: DataFrame,
@@ -195,7 +204,8 @@ def upsert_monthly_summary(spark: SparkSession, path: str, all_flows: DataFrame,
     """
     merged = merge_summary_months(spark.read.parquet(path), all_flows, new_flows)
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spark.read.parquet(staging).hint("rebalance", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
 
