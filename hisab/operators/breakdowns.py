@@ -10,9 +10,6 @@ from hisab.functions.amounts import share_pct
 from hisab.functions.dates import month_start
 from hisab.operators.pivots import long_pivot
 
-LEVEL_KEYS = {1: "category", 2: "subcategory", 3: "subsubcategory"}
-
-
 def report_measure(region: str | None) -> str:
     """Monthly expense tables show BD in taka and everything else in EUR."""
     return "amount_local" if region == BD else "amount_eur"

@@ -95,7 +95,9 @@ def write_json_by_year(lines: DataFrame, out_dir: str) -> None:
     A ledger-year's lines hash to one task and stream into one file in
     (section, seq) order.
     """
-    (lines.repartition("ledger_id", "year")
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count keeps adaptive execution from merging the writers into a few tasks.
+    (lines.repartition(writers, "ledger_id", "year")
      .sortWithinPartitions("ledger_id", "year", "section", "seq")
      .select("ledger_id", "year", "line")
      .write.mode("overwrite").partitionBy("ledger_id", "year").text(out_dir))

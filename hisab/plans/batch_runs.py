@@ -156,13 +156,18 @@ def write_monthly_summary_report(spark: SparkSession, folder: str, root: str | N
     root = root or run_folder(spark, "summary-report")
     p = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
     flows = cashflow.summary_flows(p.income, p.expenses, p.investments, year)
-    summary = cashflow.monthly_summary(flows)
-    totals = cashflow.summary_totals(summary, t.ledger_settings)
-    wallet = wallets.wallet_balances(wallets.wallet_flows(p.income, p.expenses, p.investments, p.deposits),
-                                     t.ledger_settings)
-    store.publish(cashflow.monthly_summary_report(summary, totals), root, "monthly_summary_report")
-    store.publish(cashflow.total_balance(totals, t.ledger_settings), root, "total_balance")
-    store.publish(wallets.bd_wallet_in_eur(wallet), root, "bd_wallet_in_eur")
+    # The summary has one row per ledger and month, so keeping it for the
+    # three tables built from it costs little and saves two passes over the entries.
+    summary = cashflow.monthly_summary(flows).persist()
+    try:
+        totals = cashflow.summary_totals(summary, t.ledger_settings)
+        wallet = wallets.wallet_balances(wallets.wallet_flows(p.income, p.expenses, p.investments, p.deposits),
+                                         t.ledger_settings)
+        store.publish(cashflow.monthly_summary_report(summary, totals), root, "monthly_summary_report")
+        store.publish(cashflow.total_balance(totals, t.ledger_settings), root, "total_balance")
+        store.publish(wallets.bd_wallet_in_eur(wallet), root, "bd_wallet_in_eur")
+    finally:
+        summary.unpersist()
     return store.read_published(spark, root, "monthly_summary_report")
 
 

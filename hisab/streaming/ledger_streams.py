@@ -165,7 +165,7 @@ def _import_batch(root: str) -> Callable[[DataFrame, int], None]:
 def file_import_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True) -> StreamingQuery:
     """Start importing ledger files as they arrive; a redelivered ``doc_id`` is dropped."""
     use_rocksdb_state(spark)
-    docs = table_stream(spark, folder, "ledger_docs").dropDuplicates(["doc_id"])
+    docs = json_files.distinct_docs(table_stream(spark, folder, "ledger_docs"))
     writer = (docs.writeStream.option("checkpointLocation", f"{root}/_checkpoints/docs")
               .foreachBatch(_import_batch(root)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
