@@ -200,3 +200,31 @@ def bd_conversion_gap(expenses: DataFrame, default_rate: float = DEFAULT_RATE) -
     fixed = F.col("tk") / F.lit(float(default_rate))
     return m.select("ledger_id", "month", fixed.alias("bd_exp_fixed"), "bd_exp_rows",
                     (fixed - F.col("bd_exp_rows")).alias("gap"))
+
+
+def ledger_overview(summary: DataFrame, settings: DataFrame, wallet_table: DataFrame, loans: DataFrame,
+                    default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """One row per ledger: balance, wallets, active months and open interest-free loans.
+
+    Every input is already one row per ledger (or per ledger and month, or
+    counterparty), so the joins are between small per-ledger tables.
+    """
+    months = summary.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("months"), F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.sum("balance").alias("_flows"))
+    open_loans = loans.groupBy("ledger_id").agg(
+        F.count(F.when(F.col("owed") > 0, 1)).alias("open_loans"),
+        F.sum(F.when(F.col("owed") > 0, F.col("owed")).otherwise(F.lit(0.0))).alias("loans_owed"))
+    return (settings.select("ledger_id", "initial_balance_eur")
+            .join(months, "ledger_id", "left").join(wallet_table, "ledger_id", "left")
+            .join(open_loans, "ledger_id", "left")
+            .select("ledger_id",
+                    (F.coalesce(F.col("initial_balance_eur"), F.lit(0.0)) + F.coalesce(F.col("_flows"), F.lit(0.0)))
+                    .alias("total_balance"),
+                    F.coalesce(F.col("wallet_eur"), F.lit(0.0)).alias("wallet_eur"),
+                    F.coalesce(F.col("wallet_bd"), F.lit(0.0)).alias("wallet_bd"),
+                    (F.coalesce(F.col("wallet_bd"), F.lit(0.0)) / F.lit(float(default_rate))).alias("wallet_bd_eur"),
+                    F.coalesce(F.col("months"), F.lit(0)).cast("bigint").alias("months"),
+                    "first_month", "last_month",
+                    F.coalesce(F.col("open_loans"), F.lit(0)).cast("bigint").alias("open_loans"),
+                    F.coalesce(F.col("loans_owed"), F.lit(0.0)).alias("loans_owed")))

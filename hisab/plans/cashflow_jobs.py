@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hisab.constants import AS_OF_YEAR, DEFAULT_RATE
-from hisab.operators import calendar, cashflow, posting, wallets
+from hisab.operators import calendar, cashflow, investments, posting, wallets
 from hisab.sources.tables import open_tables
 
 
@@ -168,3 +168,13 @@ def with_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts and display labels of every posted expense."""
     return calendar.with_calendar(posting.post_expenses(open_tables(spark, folder).expense_entries))
 
+
+
+def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger: total balance, EUR and taka wallets, active months and open loans."""
+    t = open_tables(spark, folder)
+    p = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
+    summary = cashflow.monthly_summary(cashflow.summary_flows(p.income, p.expenses, p.investments))
+    wallet = wallets.wallet_balances(wallets.wallet_flows(p.income, p.expenses, p.investments, p.deposits),
+                                     t.ledger_settings)
+    return cashflow.ledger_overview(summary, t.ledger_settings, wallet, investments.loan_balances(p.investments))

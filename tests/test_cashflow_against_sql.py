@@ -46,3 +46,23 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, statement, key):
 @pytest.mark.parametrize("job,statement,key", CASES[:16], ids=[c[0].__name__ for c in CASES[:16]])
 def test_job_matches_sql_on_small_tables(spark, small_dir, job, statement, key):
     assert_same_rows(job(spark, small_dir), duckdb_frame(small_dir, statement), key)
+
+
+def test_ledger_overview_agrees_with_its_parts(spark, odd_dir):
+    overview = {r.ledger_id: r for r in jobs.ledger_overview(spark, odd_dir).collect()}
+    balances = {r.ledger_id: r.total_balance for r in jobs.total_balance(spark, odd_dir).collect()}
+    wallet = {r.ledger_id: r for r in jobs.wallet_balances(spark, odd_dir).collect()}
+    months = duckdb_frame(odd_dir, sql.MONTHLY_SUMMARY_SQL).groupby("ledger_id").month.count().to_dict()
+    from hisab.plans import report_jobs
+
+    loans = report_jobs.loan_balances(spark, odd_dir).toPandas()
+    open_loans = loans[loans.owed > 0].groupby("ledger_id").owed.agg(["count", "sum"])
+    assert set(overview) == set(balances)
+    for ledger, row in overview.items():
+        assert row.total_balance == pytest.approx(balances[ledger])
+        assert row.wallet_eur == pytest.approx(wallet[ledger].wallet_eur)
+        assert row.wallet_bd_eur == pytest.approx(wallet[ledger].wallet_bd / 140)
+        assert row.months == months.get(ledger, 0)
+        expected = open_loans.loc[ledger] if ledger in open_loans.index else None
+        assert row.open_loans == (0 if expected is None else expected["count"])
+        assert row.loans_owed == pytest.approx(0.0 if expected is None else expected["sum"])
