@@ -58,8 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="hisab-")
         sc.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage for this cluster")
 
