@@ -24,6 +24,7 @@ from hisab.operators import (
     posting,
     wallets,
 )
+from hisab.plans.concurrency import run_together
 from hisab.session import run_folder
 from hisab.sources import csv_files, json_files, store
 from hisab.sources.tables import ENTRY_TABLES, LedgerTables, open_tables
@@ -76,18 +77,19 @@ def post_entry_batches(spark: SparkSession, folder: str, root: str | None = None
     """
     t = open_tables(spark, folder)
     root = root or run_folder(spark, "ledger-store")
-    checks = []
-    for kind in KINDS:
+
+    def post_kind(kind: str) -> None:
         entries = t.table(ENTRY_TABLES[kind])
         posted = _with_year(kind, POSTERS[kind](entries))
         _append_new(spark, posted, _posted_path(root, kind), ["year"], ["ledger_id", "seq"])
-        rejects = (entries.withColumn("reject_reason", posting.reject_reason(kind))
-                   .where(F.col("reject_reason").isNotNull()))
-        rejects = posting.distinct_entries(rejects)
+        rejects = posting.distinct_entries(
+            entries.withColumn("reject_reason", posting.reject_reason(kind)).where(F.col("reject_reason").isNotNull()))
         _append_new(spark, rejects.withColumn("year", F.year("entered_at")), _quarantine_path(root, kind),
                     ["year"], ["ledger_id", "seq"])
-        checks.append(posting.validate_entries(entries, kind))
-    return batch_counts(checks)
+
+    # The four logs are independent, so their jobs run side by side.
+    run_together([lambda kind=kind: post_kind(kind) for kind in KINDS])
+    return batch_counts([posting.validate_entries(t.table(ENTRY_TABLES[kind]), kind) for kind in KINDS])
 
 
 def batch_counts(checks: list[DataFrame]) -> DataFrame:
@@ -132,8 +134,8 @@ def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root
         "daily_drilldown_report": calendar.daily_drilldown_report(posted.expenses),
         "spending_share_report": breakdowns.spending_share_report(posted.expenses),
     }
-    for name, df in tables.items():
-        store.publish(df, f"{root.rstrip('/')}/reports", name)
+    reports = f"{root.rstrip('/')}/reports"
+    run_together([lambda name=name, df=df: store.publish(df, reports, name) for name, df in tables.items()])
 
 
 def nightly_ledger_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
