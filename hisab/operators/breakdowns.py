@@ -91,10 +91,14 @@ def distinct_categories(expenses: DataFrame, year: int | None = None, region: st
     month.  Each window holds one ledger's distinct categories.
     """
     kept = filter_expenses(expenses, year=year, region=region)
-    first = kept.groupBy("ledger_id", "category").agg(
-        F.min(F.struct(month_start("date").alias("m"), F.col("seq").alias("s"))).alias("_first"))
+    # Two hash aggregations on fixed-width values: the least seq per month,
+    # then the earliest month with its least seq.
+    per_month = kept.groupBy("ledger_id", "category", month_start("date").alias("m")).agg(
+        F.min("seq").alias("s"))
+    first = per_month.groupBy("ledger_id", "category").agg(
+        F.min("m").alias("_m"), F.min_by("s", "m").alias("_s"))
     by_text = Window.partitionBy("ledger_id").orderBy("category")
-    by_first = Window.partitionBy("ledger_id").orderBy("_first", "category")
+    by_first = Window.partitionBy("ledger_id").orderBy("_m", "_s", "category")
     return first.select("ledger_id", "category",
                         F.row_number().over(by_text).cast("int").alias("sorted_rank"),
                         F.row_number().over(by_first).cast("int").alias("first_seen_rank"))
