@@ -16,6 +16,13 @@ from hisab.functions.amounts import format_money
 from hisab.functions.dates import month_label, month_start
 
 MEASURES = ["income", "ger_exp", "bd_exp_tk", "investments", "returns"]
+
+# Posted columns the summary reads from each table, for narrow posting.
+SUMMARY_INPUTS = {
+    "income": ["ledger_id", "amount", "date", "year"],
+    "expense": ["ledger_id", "region", "amount_local", "amount_eur", "date", "year"],
+    "investment": ["ledger_id", "type", "amount", "date", "year"],
+}
 SUMMARY_MEASURES = ["income", "ger_exp", "bd_exp_tk", "bd_exp_eur", "net_inv", "balance", "cash_balance"]
 
 

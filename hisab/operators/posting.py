@@ -105,10 +105,33 @@ def _valid(entries: DataFrame, kind: str) -> DataFrame:
     return entries.where(reject_reason(kind).isNull())
 
 
-def _dated(df: DataFrame) -> DataFrame:
-    """Replace the entry's date text with the parsed date and add its year."""
-    return (df.withColumn("date", parse_entry_date(F.col("date")))
-              .withColumn("year", F.year("date")))
+def _post(entries: DataFrame, kind: str, outputs: dict[str, tuple[list[str], Column]],
+          columns: list[str] | None) -> DataFrame:
+    """Valid entries of ``kind``, one per ``entry_id``, with the requested posted columns.
+
+    ``outputs`` maps each posted column to the raw columns it is computed
+    from and its expression.  Only ``entry_id`` and the raw columns behind
+    the requested outputs are kept before de-duplication, so a report that
+    needs three columns does not shuffle the rest.
+    """
+    names = list(outputs) if columns is None else list(columns)
+    unknown = [n for n in names if n not in outputs]
+    if unknown:
+        raise ValueError(f"no posted {kind} column {unknown}; choose from {list(outputs)}")
+    raw = ["entry_id"]
+    for name in names:
+        raw.extend(c for c in outputs[name][0] if c not in raw)
+    deduped = distinct_entries(_valid(entries, kind).select(*raw))
+    return deduped.select(*[outputs[n][1].alias(n) for n in names])
+
+
+def _date_outputs() -> dict[str, tuple[list[str], Column]]:
+    parsed = parse_entry_date(F.col("date"))
+    return {"date": (["date"], parsed), "year": (["date"], F.year(parsed))}
+
+
+def _same(*names: str) -> dict[str, tuple[list[str], Column]]:
+    return {n: ([n], F.col(n)) for n in names}
 
 
 def convert_to_eur(region: Column, amount_local: Column, rate: Column,
@@ -126,38 +149,44 @@ def convert_to_eur(region: Column, amount_local: Column, rate: Column,
             F.when(is_ger, amount_local).otherwise(converted))
 
 
-def post_expenses(expense_entries: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
+def post_expenses(expense_entries: DataFrame, default_rate: float = DEFAULT_RATE,
+                  columns: list[str] | None = None) -> DataFrame:
     """Posted expenses: valid, one per entry, converted to EUR.
 
-    Columns: entry_id, ledger_id, seq, region, category, subcategory,
-    subsubcategory, amount_local, rate, amount_eur, date, year.
+    Columns (all by default, or the ``columns`` asked for): entry_id,
+    ledger_id, seq, region, category, subcategory, subsubcategory,
+    amount_local, rate, amount_eur, date, year.
     """
     rate, amount_eur = convert_to_eur(F.col("region"), F.col("amount_local"), F.col("rate"), default_rate)
     sub_sub = F.col("subsubcategory")
-    posted = _valid(expense_entries, "expense").select(
-        "entry_id", "ledger_id", "seq", "region", "category",
-        F.coalesce(F.col("subcategory"), F.lit("")).alias("subcategory"),
-        F.when(sub_sub.isNull() | (sub_sub == "NaN"), F.lit("")).otherwise(sub_sub).alias("subsubcategory"),
-        "amount_local",
-        rate.alias("rate"),
-        amount_eur.alias("amount_eur"),
-        "date",
-    )
-    return _dated(distinct_entries(posted))
-
-
-def post_income(income_entries: DataFrame) -> DataFrame:
+    outputs = {
+        **_same("entry_id", "ledger_id", "seq", "region", "category"),
+        "subcategory": (["subcategory"], F.coalesce(F.col("subcategory"), F.lit(""))),
+        "subsubcategory": (["subsubcategory"],
+                           F.when(sub_sub.isNull() | (sub_sub == "NaN"), F.lit("")).otherwise(sub_sub)),
+        "amount_local": (["amount_local"], F.col("amount_local")),
+        "rate": (["region", "rate"], rate),
+        "amount_eur": (["region", "amount_local", "rate"], amount_eur),
+        **_date_outputs(),
+    }
+    return _post(expense_entries, "expense", outputs, columns)
+
+
+def post_income(income_entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Posted income: valid, one per entry.  ``type`` is a label only; it never converts.
 
     Columns: entry_id, ledger_id, seq, source, amount, type, date, year.
     """
-    posted = _valid(income_entries, "income").select(
-        "entry_id", "ledger_id", "seq", "source", "amount",
-        F.coalesce(F.col("type"), F.lit("EUR")).alias("type"), "date")
-    return _dated(distinct_entries(posted))
+    outputs = {
+        **_same("entry_id", "ledger_id", "seq", "source", "amount"),
+        "type": (["type"], F.coalesce(F.col("type"), F.lit("EUR"))),
+        **_date_outputs(),
+    }
+    return _post(income_entries, "income", outputs, columns)
 
 
-def post_investments(investment_entries: DataFrame, loan_category: str = LOAN_CATEGORY) -> DataFrame:
+def post_investments(investment_entries: DataFrame, loan_category: str = LOAN_CATEGORY,
+                     columns: list[str] | None = None) -> DataFrame:
     """Posted investments and returns.
 
     Descriptions lose outer white space; the counterparty (name, address)
@@ -165,14 +194,14 @@ def post_investments(investment_entries: DataFrame, loan_category: str = LOAN_CA
     category, amount, description, name, address, date, year.
     """
     is_loan = F.coalesce(F.col("category") == F.lit(loan_category), F.lit(False))
-    posted = _valid(investment_entries, "investment").select(
-        "entry_id", "ledger_id", "seq", "type", "category", "amount",
-        strip_outer_whitespace("description").alias("description"),
-        F.when(is_loan, F.col("name")).alias("name"),
-        F.when(is_loan, F.col("address")).alias("address"),
-        "date",
-    )
-    return _dated(distinct_entries(posted))
+    outputs = {
+        **_same("entry_id", "ledger_id", "seq", "type", "category", "amount"),
+        "description": (["description"], strip_outer_whitespace("description")),
+        "name": (["category", "name"], F.when(is_loan, F.col("name"))),
+        "address": (["category", "address"], F.when(is_loan, F.col("address"))),
+        **_date_outputs(),
+    }
+    return _post(investment_entries, "investment", outputs, columns)
 
 
 def utc_date(ts: Column) -> Column:
@@ -180,14 +209,16 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def post_deposits(deposit_entries: DataFrame) -> DataFrame:
+def post_deposits(deposit_entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Posted taka deposits: one per entry with a finite amount.  The typed rate is ignored.
 
     Columns: entry_id, ledger_id, seq, amount_tk, entered_date.
     """
-    posted = _valid(deposit_entries, "deposit").select(
-        "entry_id", "ledger_id", "seq", "amount_tk", utc_date(F.col("entered_at")).alias("entered_date"))
-    return distinct_entries(posted)
+    outputs = {
+        **_same("entry_id", "ledger_id", "seq", "amount_tk"),
+        "entered_date": (["entered_at"], utc_date(F.col("entered_at"))),
+    }
+    return _post(deposit_entries, "deposit", outputs, columns)
 
 
 @dataclass(frozen=True)

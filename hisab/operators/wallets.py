@@ -16,6 +16,14 @@ from hisab.operators.posting import is_bd
 
 WALLETS = ["wallet_eur", "cash_wallet_eur", "wallet_bd"]
 
+# Posted columns the wallets read from each table, for narrow posting.
+WALLET_INPUTS = {
+    "income": ["ledger_id", "amount"],
+    "expense": ["ledger_id", "region", "amount_local"],
+    "investment": ["ledger_id", "type", "amount"],
+    "deposit": ["ledger_id", "amount_tk"],
+}
+
 
 def wallet_flows(income: DataFrame, expenses: DataFrame, investments: DataFrame,
                  deposits: DataFrame) -> DataFrame:

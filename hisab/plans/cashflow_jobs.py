@@ -16,10 +16,11 @@ from hisab.sources.tables import open_tables
 
 def _flows(spark: SparkSession, folder: str, year: int | None, default_rate: float = DEFAULT_RATE) -> DataFrame:
     t = open_tables(spark, folder)
+    cols = cashflow.SUMMARY_INPUTS
     return cashflow.summary_flows(
-        posting.post_income(t.income_entries),
-        posting.post_expenses(t.expense_entries, default_rate),
-        posting.post_investments(t.investment_entries),
+        posting.post_income(t.income_entries, columns=cols["income"]),
+        posting.post_expenses(t.expense_entries, default_rate, columns=cols["expense"]),
+        posting.post_investments(t.investment_entries, columns=cols["investment"]),
         year)
 
 
@@ -123,9 +124,12 @@ def bd_conversion_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def _wallets(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
+    cols = wallets.WALLET_INPUTS
     flows = wallets.wallet_flows(
-        posting.post_income(t.income_entries), posting.post_expenses(t.expense_entries),
-        posting.post_investments(t.investment_entries), posting.post_deposits(t.deposit_entries))
+        posting.post_income(t.income_entries, columns=cols["income"]),
+        posting.post_expenses(t.expense_entries, columns=cols["expense"]),
+        posting.post_investments(t.investment_entries, columns=cols["investment"]),
+        posting.post_deposits(t.deposit_entries, columns=cols["deposit"]))
     return wallets.wallet_balances(flows, t.ledger_settings)
 
 
