@@ -118,7 +118,7 @@ def summary_totals(summary: DataFrame, settings: DataFrame) -> DataFrame:
     """
     sums = summary.groupBy("ledger_id").agg(
         F.count(F.lit(1)).alias("months"), *[F.sum(m).alias(m) for m in SUMMARY_MEASURES])
-    ledgers = settings.select("ledger_id").distinct()
+    ledgers = settings.select("ledger_id")
     totals = ledgers.join(sums, "ledger_id", "left").select(
         "ledger_id", F.lit("TOTAL").alias("row_kind"),
         F.coalesce(F.col("months"), F.lit(0)).cast("bigint").alias("months"),
@@ -171,7 +171,7 @@ def active_years(settings: DataFrame, income: DataFrame, expenses: DataFrame, in
              .unionByName(expenses.select("ledger_id", "year"))
              .unionByName(investments.select("ledger_id", "year"))
              .distinct())
-    ledgers = settings.select("ledger_id").distinct()
+    ledgers = settings.select("ledger_id")
     return (ledgers.join(years, "ledger_id", "left")
             .select("ledger_id", F.coalesce(F.col("year"), F.lit(int(as_of_year))).cast("int").alias("year")))
 

@@ -46,7 +46,7 @@ def flatten_categories(nodes: DataFrame, settings: DataFrame, seed: bool = True)
     """
     all_nodes = nodes.select(*TREE_KEYS, "path")
     if seed:
-        all_nodes = all_nodes.unionByName(seed_defaults(settings.select("ledger_id").distinct()))
+        all_nodes = all_nodes.unionByName(seed_defaults(settings.select("ledger_id")))
     all_nodes = all_nodes.distinct()
     size = F.size("path")
     walk = Window.partitionBy("ledger_id").orderBy("region", "path")

@@ -54,7 +54,7 @@ def wallet_flows(income: DataFrame, expenses: DataFrame, investments: DataFrame,
 def wallet_balances(flows: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per ledger in ``settings``; 0 for a ledger without rows.  Initial balance excluded."""
     sums = flows.groupBy("ledger_id").agg(*[F.sum(w).alias(w) for w in WALLETS])
-    return (settings.select("ledger_id").distinct().join(sums, "ledger_id", "left")
+    return (settings.select("ledger_id").join(sums, "ledger_id", "left")
             .select("ledger_id", *[F.coalesce(F.col(w), F.lit(0.0)).alias(w) for w in WALLETS]))
 
 

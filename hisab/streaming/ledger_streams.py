@@ -143,7 +143,7 @@ def stream_wallet_balances(spark: SparkSession, folder: str, root: str | None =
             spark.createDataFrame([], "ledger_id long, wallet_eur double, cash_wallet_eur double, wallet_bd double"),
             settings)
     current = latest_rows(spark, f"{root}/wallets", ["ledger_id"])
-    return (settings.select("ledger_id").distinct().join(current, "ledger_id", "left")
+    return (settings.select("ledger_id").join(current, "ledger_id", "left")
             .select("ledger_id", *[F.coalesce(F.col(w), F.lit(0.0)).alias(w) for w in wallets.WALLETS]))
 
 
