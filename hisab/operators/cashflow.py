@@ -235,3 +235,14 @@ def ledger_overview(summary: DataFrame, settings: DataFrame, wallet_table: DataF
                     "first_month", "last_month",
                     F.coalesce(F.col("open_loans"), F.lit(0)).cast("bigint").alias("open_loans"),
                     F.coalesce(F.col("loans_owed"), F.lit(0.0)).alias("loans_owed")))
+
+
+def yearly_summary(summary: DataFrame) -> DataFrame:
+    """The monthly summary rolled up per ledger and year: month count, sums and the average monthly balance.
+
+    One aggregation over the monthly rows (at most twelve per ledger and year).
+    """
+    sums = summary.groupBy("ledger_id", F.year("month").alias("year")).agg(
+        F.count(F.lit(1)).alias("months"), *[F.sum(m).alias(m) for m in SUMMARY_MEASURES])
+    return sums.select("ledger_id", F.col("year").cast("int").alias("year"), F.col("months").cast("bigint"),
+                       *SUMMARY_MEASURES, (F.col("balance") / F.col("months")).alias("average_balance"))

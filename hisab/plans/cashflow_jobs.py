@@ -182,3 +182,8 @@ def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
     wallet = wallets.wallet_balances(wallets.wallet_flows(p.income, p.expenses, p.investments, p.deposits),
                                      t.ledger_settings)
     return cashflow.ledger_overview(summary, t.ledger_settings, wallet, investments.loan_balances(p.investments))
+
+
+def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ledger and year with summary activity: months, yearly sums and the average monthly balance."""
+    return cashflow.yearly_summary(monthly_summary(spark, folder))

@@ -261,3 +261,11 @@ FROM ledgers l CROSS JOIN kinds k
 LEFT JOIN checks c ON c.ledger_id = l.ledger_id AND c.kind = k.kind
 GROUP BY l.ledger_id, k.kind
 """
+
+YEARLY_SUMMARY_SQL = f"""WITH {MEASURE_CTES}
+SELECT ledger_id, CAST(year(month) AS INTEGER) AS year, count(*) AS months,
+       sum(income) AS income, sum(ger_exp) AS ger_exp, sum(bd_exp_tk) AS bd_exp_tk, sum(bd_exp_eur) AS bd_exp_eur,
+       sum(net_inv) AS net_inv, sum(balance) AS balance, sum(cash_balance) AS cash_balance,
+       sum(balance) / count(*) AS average_balance
+FROM m_summary GROUP BY ALL
+"""

@@ -35,6 +35,7 @@ CASES = [
     (jobs.bd_wallet_in_eur, sql.BD_WALLET_IN_EUR_SQL, ["ledger_id"]),
     (jobs.wallet_offsets, sql.WALLET_OFFSETS_SQL, ["ledger_id"]),
     (jobs.with_calendar, sql.WITH_CALENDAR_SQL, ["entry_id"]),
+    (jobs.yearly_summary, sql.YEARLY_SUMMARY_SQL, ["ledger_id", "year"]),
 ]
 
 
