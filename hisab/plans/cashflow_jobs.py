@@ -46,10 +46,12 @@ def monthly_bd_expenses_eur(spark: SparkSession, folder: str, year: int | None =
 
 
 def monthly_investments(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Investments per ledger and month."""
     return cashflow.monthly_measure(_flows(spark, folder, year), "investments")
 
 
 def monthly_returns(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Returns per ledger and month."""
     return cashflow.monthly_measure(_flows(spark, folder, year), "returns")
 
 
@@ -59,6 +61,7 @@ def active_months(spark: SparkSession, folder: str, year: int | None = None) ->
 
 
 def align_months(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """The five monthly measures on every active month, with 0 where a measure has no row."""
     return cashflow.align_months(_flows(spark, folder, year))
 
 
@@ -69,6 +72,7 @@ def monthly_summary(spark: SparkSession, folder: str, year: int | None = None,
 
 
 def summary_totals(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """TOTAL row per ledger (always) and AVERAGE row per ledger with months."""
     t = open_tables(spark, folder)
     return cashflow.summary_totals(monthly_summary(spark, folder, year), t.ledger_settings)
 
@@ -86,6 +90,7 @@ def format_report_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_balance(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Initial EUR balance plus the summed monthly balances, per ledger."""
     t = open_tables(spark, folder)
     settings = t.ledger_settings
     totals = cashflow.summary_totals(monthly_summary(spark, folder, year), settings)
@@ -93,6 +98,7 @@ def total_balance(spark: SparkSession, folder: str, year: int | None = None) ->
 
 
 def active_years(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Years in which each ledger has a posted dated record; the as-of year for a ledger with none."""
     t = open_tables(spark, folder)
     return cashflow.active_years(
         t.ledger_settings, posting.post_income(t.income_entries),
@@ -118,6 +124,7 @@ def monthly_trend(spark: SparkSession, folder: str, year: int | None = None) ->
 
 
 def bd_conversion_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly BD spending at the fixed rate against the same spending at each row's own rate."""
     t = open_tables(spark, folder)
     return cashflow.bd_conversion_gap(posting.post_expenses(t.expense_entries))
 
@@ -139,32 +146,39 @@ def wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bd_wallet_in_eur(spark: SparkSession, folder: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Each ledger's taka wallet and its value in EUR at ``rate`` (0 unless the rate is positive)."""
     return wallets.bd_wallet_in_eur(_wallets(spark, folder), rate)
 
 
 def wallet_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored wallet balance minus the wallet derived from posted flows, per ledger."""
     t = open_tables(spark, folder)
     return wallets.wallet_offsets(_wallets(spark, folder), t.ledger_settings)
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct entry of the four logs with the first failing check, or null when valid."""
     t = open_tables(spark, folder)
     return posting.validate_records(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
 
 
 def post_expenses(spark: SparkSession, folder: str, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Posted expenses: valid entries, one per entry id, converted to EUR."""
     return posting.post_expenses(open_tables(spark, folder).expense_entries, default_rate)
 
 
 def post_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted income: valid entries, one per entry id."""
     return posting.post_income(open_tables(spark, folder).income_entries)
 
 
 def post_investments(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted investments and returns, with trimmed descriptions and counterparties only on loans."""
     return posting.post_investments(open_tables(spark, folder).investment_entries)
 
 
 def post_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted taka deposits: one per entry with a finite amount."""
     return posting.post_deposits(open_tables(spark, folder).deposit_entries)
 
 

@@ -26,18 +26,22 @@ def _edited(spark: SparkSession, folder: str, actions: list[str] | None) -> Data
 
 
 def add_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trees after the owners' 'add' edits, applied in order."""
     return _edited(spark, folder, ["add"])
 
 
 def rename_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trees after the owners' 'rename' edits, applied in order."""
     return _edited(spark, folder, ["rename"])
 
 
 def delete_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trees after the owners' 'delete' edits, applied in order."""
     return _edited(spark, folder, ["delete"])
 
 
 def replace_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trees after the owners' 'replace' edits, applied in order."""
     return _edited(spark, folder, ["replace"])
 
 
@@ -47,6 +51,7 @@ def apply_category_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observed_category_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Category paths used by posted expenses, with how many expenses fall under each."""
     return categories.observed_category_paths(posting.post_expenses(open_tables(spark, folder).expense_entries))
 
 

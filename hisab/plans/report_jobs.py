@@ -32,12 +32,14 @@ def monthly_by_category(spark: SparkSession, folder: str, year: int | None = Non
 
 def monthly_by_subcategory(spark: SparkSession, folder: str, year: int | None = None, region: str | None = None,
                            category: str = "Food") -> DataFrame:
+    """Month x subcategory spending of one category, zero-filled."""
     return breakdowns.monthly_pivot(_expenses(spark, folder), "subcategory", year, region, category)
 
 
 def monthly_by_subsubcategory(spark: SparkSession, folder: str, year: int | None = None,
                               region: str | None = None, category: str = "Food",
                               subcategory: str = "Groceries") -> DataFrame:
+    """Month x sub-subcategory spending of one subcategory, zero-filled."""
     return breakdowns.monthly_pivot(_expenses(spark, folder), "subsubcategory", year, region, category, subcategory)
 
 
@@ -48,16 +50,19 @@ def pivot_margins(spark: SparkSession, folder: str, year: int | None = None, reg
 
 def expense_drilldown_report(spark: SparkSession, folder: str, year: int | None = None,
                              region: str | None = None) -> DataFrame:
+    """Month pivots with margins at all three category levels, for every parent at once."""
     return breakdowns.expense_drilldown_report(_expenses(spark, folder), year, region)
 
 
 def distinct_categories(spark: SparkSession, folder: str, year: int | None = None,
                         region: str | None = None) -> DataFrame:
+    """Categories present per ledger, ranked by text and by first appearance."""
     return breakdowns.distinct_categories(_expenses(spark, folder), year, region)
 
 
 def distinct_subcategories(spark: SparkSession, folder: str, year: int | None = None, region: str | None = None,
                            category: str | None = None) -> DataFrame:
+    """Subcategories present per ledger (under one category or all), ranked by text."""
     return breakdowns.distinct_subcategories(_expenses(spark, folder), year, region, category)
 
 
@@ -69,10 +74,12 @@ def expense_share(spark: SparkSession, folder: str, level: str = "category", yea
 
 def spending_share_report(spark: SparkSession, folder: str, year: int | None = None,
                           region: str | None = None) -> DataFrame:
+    """Spending shares at all three category levels, each relative to its parent."""
     return breakdowns.spending_share_report(_expenses(spark, folder), year, region)
 
 
 def investment_share(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Invested amount per category and its share of the ledger's investments."""
     return breakdowns.investment_share(_investments(spark, folder), year)
 
 
@@ -88,26 +95,31 @@ def daily_totals(spark: SparkSession, folder: str, region: str | None = None, ye
 
 
 def daily_totals_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-filled daily EUR spending for every ledger and month with spending."""
     return calendar.daily_totals_all_months(_expenses(spark, folder))
 
 
 def daily_by_category(spark: SparkSession, folder: str, region: str | None = None, year: int = 2024,
                       month: int = 2) -> DataFrame:
+    """Day x category spending of one month in EUR, every calendar day present."""
     return calendar.daily_pivot(_expenses(spark, folder), "category", year, month, region)
 
 
 def daily_by_subcategory(spark: SparkSession, folder: str, region: str | None = None, year: int = 2024,
                          month: int = 2, category: str = "Food") -> DataFrame:
+    """Day x subcategory spending of one category in one month, in EUR."""
     return calendar.daily_pivot(_expenses(spark, folder), "subcategory", year, month, region, category)
 
 
 def daily_by_subsubcategory(spark: SparkSession, folder: str, region: str | None = None, year: int = 2024,
                             month: int = 2, category: str = "Food", subcategory: str = "Groceries") -> DataFrame:
+    """Day x sub-subcategory spending of one subcategory in one month, in EUR."""
     return calendar.daily_pivot(_expenses(spark, folder), "subsubcategory", year, month, region, category,
                                 subcategory)
 
 
 def daily_drilldown_report(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+    """Day x category tables with day, category and month totals for every ledger and month."""
     return calendar.daily_drilldown_report(_expenses(spark, folder), region)
 
 
@@ -117,6 +129,7 @@ def list_investments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger's returns in entry order."""
     return investments.list_returns(_investments(spark, folder))
 
 
@@ -127,8 +140,10 @@ def loan_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def investment_pivot(spark: SparkSession, folder: str, year: int | None = None,
                      inv_type: str | None = None) -> DataFrame:
+    """Month x investment category sums, with a total per month."""
     return investments.investment_pivot(_investments(spark, folder), year, inv_type)
 
 
 def investment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The investment view of every ledger as one long table: lists, loans and the pivot."""
     return investments.investment_report(_investments(spark, folder))
