@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hisab.constants import KINDS
+from hisab.functions.dates import month_start, parse_entry_date
 from hisab.operators import (
     breakdowns,
     calendar,
@@ -233,15 +234,30 @@ def incremental_monthly_summary_upsert(spark: SparkSession, folder: str,
     old = _entries_before(t, when, True)
     store_monthly_summary(cashflow.summary_flows(old.income, old.expenses, old.investments), path)
     new = _entries_before(t, when, False)
-    everything = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
-    upsert_monthly_summary(
-        spark, path,
-        cashflow.summary_flows(everything.income, everything.expenses, everything.investments),
-        cashflow.summary_flows(new.income, new.expenses, new.investments),
-        f"{root.rstrip('/')}/staged_months")
+    new_flows = cashflow.summary_flows(new.income, new.expenses, new.investments)
+    upsert_monthly_summary(spark, path, touched_flows(t, new_flows), new_flows, f"{root.rstrip('/')}/staged_months")
     return spark.read.parquet(path).select("ledger_id", "month", *cashflow.SUMMARY_MEASURES)
 
 
+def touched_flows(t: LedgerTables, new_flows: DataFrame) -> DataFrame:
+    """Summary flows of every entry, old or new, in the (ledger, month) keys that new flows touch.
+
+    The raw logs are narrowed to those keys before posting, so only the
+    touched months are de-duplicated and summed again, not the whole history.
+    """
+    touched = new_flows.select("ledger_id", F.col("month").alias("_month")).distinct()
+
+    def narrow(entries: DataFrame) -> DataFrame:
+        month = month_start(parse_entry_date(F.col("date")))
+        return entries.withColumn("_month", month).join(touched, ["ledger_id", "_month"], "left_semi").drop("_month")
+
+    cols = cashflow.SUMMARY_INPUTS
+    return cashflow.summary_flows(
+        posting.post_income(narrow(t.income_entries), columns=cols["income"]),
+        posting.post_expenses(narrow(t.expense_entries), columns=cols["expense"]),
+        posting.post_investments(narrow(t.investment_entries), columns=cols["investment"]))
+
+
 def import_ledger_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Import every ledger file: records appended after existing ones, trees merged, settings upserted.
 

@@ -47,7 +47,7 @@ def test_incremental_upsert_rewrites_only_touched_months(spark, odd_dir, scratch
     import os
     from datetime import datetime, timezone
 
-    from hisab.operators import cashflow, posting
+    from hisab.operators import cashflow
     from hisab.sources.tables import open_tables
 
     t = open_tables(spark, odd_dir)
@@ -63,8 +63,7 @@ def test_incremental_upsert_rewrites_only_touched_months(spark, odd_dir, scratch
     before = files()
     new_flows = cashflow.summary_flows(new.income, new.expenses, new.investments)
     touched = {f"month={r.month}" for r in new_flows.select("month").distinct().collect()}
-    everything = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
-    all_flows = cashflow.summary_flows(everything.income, everything.expenses, everything.investments)
+    all_flows = batch_runs.touched_flows(t, new_flows)
     batch_runs.upsert_monthly_summary(spark, path, all_flows, new_flows, f"{scratch}/staged")
     after = files()
     assert touched and set(before) - touched
