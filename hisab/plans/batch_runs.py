@@ -1,7 +1,7 @@
 """Batch runs that write ledger state: posting, nightly report refresh, incremental summary merge, file import.
 
 Every run writes under a store root (a folder on shared storage).  Posted
-tables are appended by ledger and year; report tables are replaced whole
+tables are appended by year and sorted by ledger; report tables are replaced whole
 through :mod:`hisab.sources.store`, so readers always see a complete
 version.  Runs are safe to repeat on the same input.
 """

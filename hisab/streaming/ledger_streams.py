@@ -74,16 +74,23 @@ def _start_update(df: DataFrame, path: str, checkpoint: str, available_now: bool
 
 
 def post_expense_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start posting expense entries into ``root/posted`` (by ledger and year) and ``root/quarantine``."""
+    """Start posting expense entries into ``root/posted`` (by year) and ``root/quarantine``.
+
+    Partitioning by year only keeps each micro-batch to a few files; a
+    folder per ledger would mean a file per ledger in every batch.
+    """
     use_rocksdb_state(spark)
     source = table_stream(spark, folder, "expense_entries")
     posted = posting.post_expenses(source)
     rejects = (source.withColumn("reject_reason", posting.reject_reason("expense"))
                .where(F.col("reject_reason").isNotNull()).dropDuplicates(["entry_id"]))
     queries = []
-    for df, name, parts in ((posted, "posted", ["ledger_id", "year"]), (rejects, "quarantine", ["ledger_id"])):
-        writer = (df.writeStream.format("parquet").outputMode("append").partitionBy(*parts)
-                  .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoints/{name}"))
+    for df, name, parts in ((posted, "posted", ["year"]), (rejects, "quarantine", [])):
+        writer = df.writeStream.format("parquet").outputMode("append")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer = (writer.option("path", f"{root}/{name}")
+                  .option("checkpointLocation", f"{root}/_checkpoints/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         queries.append(writer.start())
     return queries
