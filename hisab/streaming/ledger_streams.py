@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,8 +55,11 @@ def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a changelog table."""
     log = spark.read.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    # An aggregate, not a window: each task keeps only its newest version of a
+    # key before the shuffle, however many batches have changed that key.
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def _run(queries: list[StreamingQuery]) -> None:
@@ -108,10 +111,11 @@ def stream_post_expense_entries(spark: SparkSession, folder: str, root: str | No
 def monthly_summary_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining per-month measure sums from the three entry logs."""
     use_rocksdb_state(spark)
+    cols = cashflow.SUMMARY_INPUTS
     flows = cashflow.summary_flows(
-        posting.post_income(table_stream(spark, folder, "income_entries")),
-        posting.post_expenses(table_stream(spark, folder, "expense_entries")),
-        posting.post_investments(table_stream(spark, folder, "investment_entries")))
+        posting.post_income(table_stream(spark, folder, "income_entries"), columns=cols["income"]),
+        posting.post_expenses(table_stream(spark, folder, "expense_entries"), columns=cols["expense"]),
+        posting.post_investments(table_stream(spark, folder, "investment_entries"), columns=cols["investment"]))
     return _start_update(cashflow.monthly_measures(flows), f"{root}/measures", f"{root}/_checkpoints/measures",
                          available_now)
 
@@ -131,11 +135,12 @@ def stream_monthly_summary(spark: SparkSession, folder: str, root: str | None =
 def wallet_stream(spark: SparkSession, folder: str, root: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining per-ledger wallet sums from the four entry logs."""
     use_rocksdb_state(spark)
+    cols = wallets.WALLET_INPUTS
     flows = wallets.wallet_flows(
-        posting.post_income(table_stream(spark, folder, "income_entries")),
-        posting.post_expenses(table_stream(spark, folder, "expense_entries")),
-        posting.post_investments(table_stream(spark, folder, "investment_entries")),
-        posting.post_deposits(table_stream(spark, folder, "deposit_entries")))
+        posting.post_income(table_stream(spark, folder, "income_entries"), columns=cols["income"]),
+        posting.post_expenses(table_stream(spark, folder, "expense_entries"), columns=cols["expense"]),
+        posting.post_investments(table_stream(spark, folder, "investment_entries"), columns=cols["investment"]),
+        posting.post_deposits(table_stream(spark, folder, "deposit_entries"), columns=cols["deposit"]))
     sums = flows.groupBy("ledger_id").agg(*[F.sum(w).alias(w) for w in wallets.WALLETS])
     return _start_update(sums, f"{root}/wallets", f"{root}/_checkpoints/wallets", available_now)
 
