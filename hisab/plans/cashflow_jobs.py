@@ -100,18 +100,21 @@ def total_balance(spark: SparkSession, folder: str, year: int | None = None) ->
 def active_years(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Years in which each ledger has a posted dated record; the as-of year for a ledger with none."""
     t = open_tables(spark, folder)
+    keys = ["ledger_id", "year"]
     return cashflow.active_years(
-        t.ledger_settings, posting.post_income(t.income_entries),
-        posting.post_expenses(t.expense_entries), posting.post_investments(t.investment_entries),
+        t.ledger_settings, posting.post_income(t.income_entries, columns=keys),
+        posting.post_expenses(t.expense_entries, columns=keys),
+        posting.post_investments(t.investment_entries, columns=keys),
         as_of_year)
 
 
 def total_balance_by_year(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Total balance of every ledger for each of its active years, in one pass."""
     t = open_tables(spark, folder)
-    income = posting.post_income(t.income_entries)
-    expenses = posting.post_expenses(t.expense_entries)
-    investments = posting.post_investments(t.investment_entries)
+    cols = cashflow.SUMMARY_INPUTS
+    income = posting.post_income(t.income_entries, columns=cols["income"])
+    expenses = posting.post_expenses(t.expense_entries, columns=cols["expense"])
+    investments = posting.post_investments(t.investment_entries, columns=cols["investment"])
     settings = t.ledger_settings
     summary = cashflow.monthly_summary(cashflow.summary_flows(income, expenses, investments))
     years = cashflow.active_years(settings, income, expenses, investments, as_of_year)
@@ -126,7 +129,8 @@ def monthly_trend(spark: SparkSession, folder: str, year: int | None = None) ->
 def bd_conversion_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly BD spending at the fixed rate against the same spending at each row's own rate."""
     t = open_tables(spark, folder)
-    return cashflow.bd_conversion_gap(posting.post_expenses(t.expense_entries))
+    return cashflow.bd_conversion_gap(posting.post_expenses(t.expense_entries,
+                                                            columns=cashflow.SUMMARY_INPUTS["expense"]))
 
 
 def _wallets(spark: SparkSession, folder: str) -> DataFrame:
