@@ -95,3 +95,19 @@ def test_results_do_not_depend_on_other_ledgers(spark, expenses):
     alone = breakdowns.expense_share(expenses.where(F.col("ledger_id") == one))
     together = breakdowns.expense_share(expenses).where(F.col("ledger_id") == one)
     assert sorted(alone.collect()) == sorted(together.collect())
+
+
+def test_investment_report_sections_equal_their_views(spark, odd_dir):
+    from hisab.operators import investments
+
+    inv = posting.post_investments(open_tables(spark, odd_dir).investment_entries)
+    report = investments.investment_report(inv)
+    sections = {r.section: r.n for r in report.groupBy("section").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sections["investment"] == investments.list_investments(inv).count()
+    assert sections["return"] == investments.list_returns(inv).count()
+    assert sections["loan"] == investments.loan_balances(inv).count()
+    assert sections["pivot"] == investments.investment_pivot(inv).count()
+    owed = {(r.ledger_id, r.name): r.owed for r in report.where("section = 'loan'").collect()}
+    assert owed == {(r.ledger_id, r.name): r.owed for r in investments.loan_balances(inv).collect()}
+    listed = {(r.ledger_id, r.ordinal, r.amount) for r in report.where("section = 'investment'").collect()}
+    assert listed == {(r.ledger_id, r.ordinal, r.amount) for r in investments.list_investments(inv).collect()}
