@@ -120,8 +120,13 @@ def monthly_summary_stream(spark: SparkSession, folder: str, root: str, availabl
                          available_now)
 
 
+MEASURES_SCHEMA = "ledger_id long, month date, " + ", ".join(f"{m} double" for m in cashflow.MEASURES)
+
+
 def current_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly summary as of the last processed micro-batch."""
+    """The monthly summary as of the last processed micro-batch (empty before the first one)."""
+    if not store.exists(spark, f"{root}/measures"):
+        return cashflow.summary_from_measures(spark.createDataFrame([], MEASURES_SCHEMA))
     return cashflow.summary_from_measures(latest_rows(spark, f"{root}/measures", ["ledger_id", "month"]))
 
 
@@ -188,5 +193,7 @@ def stream_ledger_file_imports(spark: SparkSession, folder: str, root: str | Non
     """Import ledger files as they arrive; return records imported per ledger and kind so far."""
     root = root or run_folder(spark, "file-import-stream")
     _run([file_import_stream(spark, folder, root)])
+    if not store.exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], "ledger_id long, record_type string, records long")
     counts = spark.read.parquet(f"{root}/counts")
     return counts.groupBy("ledger_id", "record_type").agg(F.sum("records").cast("bigint").alias("records"))

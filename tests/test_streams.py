@@ -74,3 +74,11 @@ def test_file_import_stream_equals_batch_counts(spark, odd_dir, arrivals, tmp_pa
         arrive(part, ["ledger_docs"], "received_at")
         out = streams.stream_ledger_file_imports(spark, staging, root)
     assert_same_rows(out, file_jobs.import_counts(spark, odd_dir).toPandas(), ["ledger_id", "record_type"])
+
+
+def test_streams_before_any_input_return_empty_tables(spark, odd_dir, tmp_path):
+    staging = str(tmp_path / "incoming")
+    for table in ENTRY_TABLES + ["ledger_docs", "ledger_settings"]:
+        read_table(spark, odd_dir, table).limit(0).write.parquet(f"{staging}/{table}.parquet")
+    assert streams.stream_monthly_summary(spark, staging, str(tmp_path / "a")).count() == 0
+    assert streams.stream_ledger_file_imports(spark, staging, str(tmp_path / "b")).count() == 0
