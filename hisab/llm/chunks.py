@@ -13,11 +13,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
+LONG_CHUNK = 64
 
 
 @lru_cache(maxsize=4)
@@ -37,24 +38,23 @@ def split_chunks(text: str) -> list[str]:
     return [text] if OTHER_SPACE.search(text) else CHUNK.findall(text)
 
 
-class ChunkCache:
-    """Values of encoded chunks, at most ``CACHED_CHUNKS`` of them at a time (plus those of one text)."""
+class ChunkCache(dict):
+    """``value(encoding)`` of chunks; it keeps the first ``CACHED_CHUNKS`` and encodes any other anew."""
 
     def __init__(self, path: str, value: Callable):
-        self.tokenizer = load_tokenizer(path)
+        super().__init__()
+        self.encode = partial(load_tokenizer(path).encode, add_special_tokens=False)
         self.value = value
-        self.known: dict = {}
+
+    def __missing__(self, chunk: str):
+        found = self.value(self.encode(chunk))
+        if len(self) < CACHED_CHUNKS and len(chunk) < LONG_CHUNK:
+            self[chunk] = found
+        return found
 
     def values(self, chunks: list[str]) -> Iterable:
-        """``value(encoding)`` of every chunk, in order."""
-        known = self.known
-        if missing := [c for c in dict.fromkeys(chunks) if c not in known]:
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-                missing = list(dict.fromkeys(chunks))
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            known.update(zip(missing, map(self.value, encoded), strict=True))
-        return map(known.__getitem__, chunks)
+        """The value of every chunk, in order."""
+        return map(self.__getitem__, chunks)
 
 
 @lru_cache(maxsize=8)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,8 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 def ids_bytes(encoding) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(encoding.ids, dtype="<u4").tobytes()
+    ids = encoding.ids
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def token_ids(text: str, path: str, end_id: int = END_ID) -> np.ndarray:
@@ -80,7 +82,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUEN
     """
     ship_to_workers(documents.sparkSession)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         following = TaskContext.get().partitionId() << 40  # sequence ids of a task are its own
         block, held = [], 0
 
@@ -103,7 +105,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUEN
                     block, held = [], 0
         yield from flush()
 
-    return documents.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return documents.select("doc_id", "text").mapInPandas(pack_rows, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

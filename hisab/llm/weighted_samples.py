@@ -59,6 +59,7 @@ def weighted_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (scramble(terms[first] + t) & np.uint64(0xFFFF)).astype(">u2")
 
 
+@lru_cache(maxsize=1 << 14)  # copies, and texts that stand in several columns of a batch
 def fingerprint_text(text: str | None) -> str:
     """Hexadecimal fingerprint, four digits for each sample; texts without words share one."""
     terms, counts = np.unique(shingle_hashes(text or ""), return_counts=True)
