@@ -14,8 +14,8 @@ SHINGLE_WORDS = 5
 
 _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*b"abcdefghijklmnopqrstuvwxyz0123456789_", *range(128, 256)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_UNDO = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+UNDO = pow(BASE, -1, 1 << 64)
 _PLACES = np.random.default_rng(17).integers(1 << 63, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
@@ -44,8 +44,8 @@ def word_hashes(text: str) -> np.ndarray:
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(raw * powers(_BASE, len(raw)), out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * powers(_UNDO, len(raw) + 1)[starts])
+    np.cumsum(raw * powers(BASE, len(raw)), out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * powers(UNDO, len(raw) + 1)[starts])
 
 
 def shingle_hashes(text: str) -> np.ndarray:
