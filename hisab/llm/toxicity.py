@@ -185,7 +185,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
         words = (rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
                  .withColumn("word", F.regexp_replace("word", r"[^\p{L}\p{N}]", "")).filter("word <> ''")
                  .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
-                 .filter("all >= 3").orderBy(F.desc("all"), "word").limit(TRAINING_WORDS).toPandas())
+                 .orderBy(F.desc("all"), "word").limit(TRAINING_WORDS).toPandas())
         rate = (n_toxic + 0.5) / (n + 1)
         none = ToxicityModel(np.zeros(1 << TABLE_BITS, "f4"), 0.0, np.array([np.log(rate / (1 - rate)), *[0.0] * N_FEATURES]))
         good = words["all"] - words["bad"]
