@@ -38,6 +38,7 @@ ANCHOR_BYTES = 32
 REACH = PASSAGE_BYTES - ANCHOR_BYTES  # bytes of a passage before or after its anchor, at most
 WIDTH = REACH + PASSAGE_BYTES
 CUTTINGS_PER_TASK = 50_000
+ROWS_AT_ONCE = 10_000
 BEFORE_TEXT, AFTER_TEXT = 255, 254  # bytes that UTF-8 never uses
 SEGMENT = 1 << 20
 
@@ -129,18 +130,22 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                places, hashes = anchors(np.frombuffer(text.encode(), dtype=np.uint8))
-                if len(places):
-                    yield pd.DataFrame({"anchor": hashes.view(np.int64), "doc_id": doc_id, "place": places})
+            found = [anchors(np.frombuffer(text.encode(), dtype=np.uint8)) for text in batch["text"]]
+            if found:
+                places, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+                owners = np.repeat(batch["doc_id"].to_numpy(), [len(p) for p, _ in found])
+                yield pd.DataFrame({"anchor": hashes.view(np.int64), "doc_id": owners, "place": places})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack, names, rows = zstandard.ZstdDecompressor().decompress, ["anchor", "doc_id", "place", "bytes"], []
         for batch in batches:
             for doc_id, data, found in zip(batch["doc_id"], batch["data"], batch["found"], strict=True):
                 raw = np.frombuffer(unpack(data), dtype=np.uint8)
-                yield pd.DataFrame([(a["anchor"], doc_id, a["place"], cutting(raw, a["place"])) for a in found],
-                                   columns=["anchor", "doc_id", "place", "bytes"])
+                rows += [(a["anchor"], doc_id, a["place"], cutting(raw, a["place"])) for a in found]
+                if len(rows) > ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+        yield pd.DataFrame(rows, columns=names)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, rows = Columns(), []
