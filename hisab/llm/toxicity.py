@@ -29,8 +29,8 @@ from hisab.session import ship_to_workers
 from hisab.sources.tables import read_table
 
 TRAINING_TEXTS = 20_000  # bound on the labelled texts that the model is fitted on
-TRAINING_WORDS = 60_000  # bound on their most frequent words that come to the driver
-LANDMARKS = 384
+TRAINING_WORDS = 20_000  # bound on their most frequent words that come to the driver
+LANDMARKS = 256
 DECAY = 0.7
 PENALTY = 0.1
 SPREAD = 5
@@ -199,13 +199,14 @@ def train(labelled: DataFrame) -> ToxicityModel:
         picked = others[np.linspace(0, len(others) - 1, min(len(others), LANDMARKS - len(by_use))).astype(int)]
         landmarks = unit_rows([marked[i] for i in dict.fromkeys([*by_use, *picked])])
         to_landmarks = np.concatenate([kernel_sums(marked[i:i + 256], landmarks) for i in range(0, len(marked), 256)])
-        values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(float))
+        values, vectors = np.linalg.eigh(landmarks.T @ landmarks)
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
         labels = np.where(positive, 1.0, -1.0)
         weights = np.sqrt(words["all"].to_numpy(float))
         weights *= np.where(positive, 1 / weights[positive].sum(), 1 / weights[~positive].sum()) * 1000
         w = fit_machine(to_landmarks @ root, labels, weights)
-        first = ToxicityModel((landmarks @ (root @ w[:-1])).astype("f4"), float(w[-1]), none.fit)
+        first = ToxicityModel(landmarks @ (root @ w[:-1]).astype("f4"), float(w[-1]), none.fit)
+        del landmarks, to_landmarks
         seen = scored(rows, first).select("toxic", "values").toPandas()
         return ToxicityModel(first.table, first.offset, fit_logistic(np.stack(seen["values"]), seen["toxic"].to_numpy(float)))
     finally:
