@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hisab.constants import INVESTMENT, LOAN_CATEGORY, RETURN
 from hisab.functions.dates import month_code, month_start
-from hisab.operators.pivots import long_pivot
 from hisab.operators.ranking import position_within
 
 # Spellings accepted by the investment pivot's type filter.
@@ -57,7 +56,7 @@ def investment_pivot(investments: DataFrame, year: int | None = None, inv_type:
     """Month x category sums of investments and/or returns, plus a total per month (category null).
 
     With both kinds, returns are added to investments, not netted.  Rows
-    without a category have no column of their own and are left out.
+    without a category have no cell, but count in their month's total.
     """
     if inv_type is None:
         kept = investments.where(F.col("type").isin(INVESTMENT, RETURN))
@@ -67,11 +66,14 @@ def investment_pivot(investments: DataFrame, year: int | None = None, inv_type:
         raise ValueError(f"unknown investment type filter {inv_type!r}")
     if year is not None:
         kept = kept.where(F.col("year") == F.lit(int(year)))
-    rows = kept.where(F.col("category").isNotNull()).select(
-        "ledger_id", month_start("date").alias("month"), "category", "amount")
-    cells = long_pivot(rows, ["ledger_id"], "month", "category", "amount")
-    totals = cells.groupBy("ledger_id", "month").agg(F.sum("amount").alias("amount")).select(
+    rows = kept.select("ledger_id", month_start("date").alias("month"), "category", "amount")
+    totals = rows.groupBy("ledger_id", "month").agg(F.sum("amount").alias("amount")).select(
         "ledger_id", "month", F.lit(None).cast("string").alias("category"), "amount")
+    sums = rows.where(F.col("category").isNotNull()).groupBy("ledger_id", "month", "category").agg(F.sum("amount").alias("sum"))
+    categories = sums.select("ledger_id", "category").distinct()
+    cells = (totals.select("ledger_id", "month").join(categories, "ledger_id")
+             .join(sums, ["ledger_id", "month", "category"], "left")
+             .select("ledger_id", "month", "category", F.coalesce("sum", F.lit(0.0)).alias("amount")))
     return cells.unionByName(totals)
 
 

@@ -62,7 +62,7 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
     partition columns, so only touched partitions are read.
     """
     if store.exists(spark, path):
-        stored = spark.read.parquet(path).select(*partition_by, "entry_id")
+        stored = spark.read.schema(df.schema).parquet(path).select(*partition_by, "entry_id")  # it may hold no file yet
         df = df.join(stored, [*partition_by, "entry_id"], "left_anti")
     (df.hint("rebalance", *partition_by, cluster_by[0]).sortWithinPartitions(*partition_by, *cluster_by)
      .write.mode("append").partitionBy(*partition_by).parquet(path))
@@ -108,13 +108,19 @@ def batch_counts(checks: list[DataFrame]) -> DataFrame:
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
 
 
-def read_posted(spark: SparkSession, root: str) -> posting.PostedLedgers:
-    """The posted tables of a store, as written by :func:`post_entry_batches`."""
-    def read(kind: str) -> DataFrame:
-        return spark.read.parquet(_posted_path(root, kind))
+def read_posted(spark: SparkSession, folder: str, root: str) -> posting.PostedLedgers:
+    """The posted tables of a store, as written by :func:`post_entry_batches` from the logs in ``folder``.
 
-    return posting.PostedLedgers(income=read("income"), expenses=read("expense"),
-                                 investments=read("investment"), deposits=read("deposit").drop("year"))
+    Schemas follow from the logs, so a kind without any posted row is an empty table.
+    """
+    t = open_tables(spark, folder)
+    like = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
+
+    def read(kind: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(_posted_path(root, kind))
+
+    return posting.PostedLedgers(income=read("income", like.income), expenses=read("expense", like.expenses),
+                                 investments=read("investment", like.investments), deposits=read("deposit", like.deposits))
 
 
 def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root: str) -> None:
@@ -147,7 +153,7 @@ def nightly_ledger_refresh(spark: SparkSession, folder: str, root: str | None =
     """
     root = root or run_folder(spark, "nightly")
     post_entry_batches(spark, folder, root)
-    posted = read_posted(spark, root)
+    posted = read_posted(spark, folder, root)
     write_report_tables(posted, open_tables(spark, folder).ledger_settings, root)
     return store.read_published(spark, f"{root.rstrip('/')}/reports", "monthly_summary_report")
 
@@ -210,9 +216,10 @@ def upsert_monthly_summary(spark: SparkSession, path: str, all_flows: DataFrame,
     The merged rows read the partitions they replace, so they are written to
     ``staging`` first and then moved in with dynamic partition overwrite.
     """
-    merged = merge_summary_months(spark.read.parquet(path), all_flows, new_flows)
+    stored = spark.read.schema(cashflow.monthly_summary(all_flows).schema).parquet(path)
+    merged = merge_summary_months(stored, all_flows, new_flows)
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", "month")
+    (spark.read.schema(merged.schema).parquet(staging).hint("rebalance", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
@@ -236,7 +243,8 @@ def incremental_monthly_summary_upsert(spark: SparkSession, folder: str,
     new = _entries_before(t, when, False)
     new_flows = cashflow.summary_flows(new.income, new.expenses, new.investments)
     upsert_monthly_summary(spark, path, touched_flows(t, new_flows), new_flows, f"{root.rstrip('/')}/staged_months")
-    return spark.read.parquet(path).select("ledger_id", "month", *cashflow.SUMMARY_MEASURES)
+    final = spark.read.schema(cashflow.monthly_summary(new_flows).schema).parquet(path)
+    return final.select("ledger_id", "month", *cashflow.SUMMARY_MEASURES)
 
 
 def touched_flows(t: LedgerTables, new_flows: DataFrame) -> DataFrame:

@@ -218,13 +218,13 @@ FROM firsts f JOIN sums s USING (ledger_id, name)
 
 INVESTMENT_PIVOT_SQL = f"""WITH {POSTED_INVESTMENTS_CTE},
 r AS (SELECT ledger_id, {_MONTH} AS month, category, amount FROM posted_investments
-      WHERE type IN ('Investment', 'Return') AND category IS NOT NULL),
+      WHERE type IN ('Investment', 'Return')),
 months AS (SELECT DISTINCT ledger_id, month FROM r),
-keys AS (SELECT DISTINCT ledger_id, category FROM r),
+keys AS (SELECT DISTINCT ledger_id, category FROM r WHERE category IS NOT NULL),
 sums AS (SELECT ledger_id, month, category, sum(amount) AS amount FROM r GROUP BY ALL),
 cells AS (SELECT m.ledger_id, m.month, k.category, coalesce(s.amount, 0.0) AS amount
           FROM months m JOIN keys k USING (ledger_id) LEFT JOIN sums s USING (ledger_id, month, category))
 SELECT * FROM cells
 UNION ALL
-SELECT ledger_id, month, NULL, sum(amount) FROM cells GROUP BY ALL
+SELECT ledger_id, month, NULL, sum(amount) FROM r GROUP BY ledger_id, month
 """

@@ -103,7 +103,8 @@ def stream_post_expense_entries(spark: SparkSession, folder: str, root: str | No
     """Post expense entries as they arrive; return everything posted so far."""
     root = root or run_folder(spark, "expense-stream")
     _run(post_expense_stream(spark, folder, root))
-    out = spark.read.parquet(f"{root}/posted")
+    schema = posting.post_expenses(read_table(spark, folder, "expense_entries")).schema
+    out = spark.read.schema(schema).parquet(f"{root}/posted")
     return out.select("entry_id", "ledger_id", "seq", "region", "category", "subcategory", "subsubcategory",
                       "amount_local", "rate", "amount_eur", "date", "year")
 
