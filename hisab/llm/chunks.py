@@ -44,10 +44,14 @@ class ChunkCache(dict):
     def __init__(self, path: str, value: Callable):
         super().__init__()
         self.encode = partial(load_tokenizer(path).encode, add_special_tokens=False)
+        self.model = load_tokenizer(path).model
         self.value = value
 
     def __missing__(self, chunk: str):
-        found = self.value(self.encode(chunk))
+        return self.keep(chunk, self.value(self.encode(chunk)))
+
+    def keep(self, chunk: str, found):
+        """``found``, stored for the next time while there is room."""
         if len(self) < CACHED_CHUNKS and len(chunk) < LONG_CHUNK:
             self[chunk] = found
         return found

@@ -14,8 +14,10 @@ nothing is shuffled and a frequent source or a long document changes nothing.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from hisab.llm.chunks import shared_cache, split_chunks
+from hisab.llm.chunks import ChunkCache, load_tokenizer, split_chunks
 from hisab.llm.token_counts import tokenizer_file
 from hisab.session import ship_to_workers
 from hisab.sources.tables import read_table
@@ -34,6 +36,8 @@ BLOCK_TOKENS = 2_000_000
 LINEAR_COST = 1.0
 ATTENTION_COST = 1.0 / 1024
 
+LETTERS = re.compile(r"[^\W\d_]*")
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -43,9 +47,47 @@ def ids_bytes(encoding) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+class WordIds(ChunkCache):
+    """Ids of chunks for tokenizers that ignore blanks and case and part a word from the marks after it.
+
+    A new chunk is put together from its word and its marks.  These recur more
+    often than the whole chunk does, so fewer strings are encoded.
+    """
+
+    def __missing__(self, chunk: str) -> bytes:
+        bare = chunk.strip(" \n")
+        word = LETTERS.match(bare).group()
+        marks = bare[len(word):]
+        if not word.lower().isalpha() or not marks.isascii():  # an accent may join the letter before it or the marks
+            return super().__missing__(chunk)
+        plain = word.lower() if word.isascii() else word
+        if plain != chunk:
+            found = self[plain] + self[marks] if marks else self[plain]
+        elif word.isascii():
+            ids = [token.id for token in self.model.tokenize(word)]
+            found = pack(f"<{len(ids)}I", *ids)
+        else:
+            return super().__missing__(chunk)
+        return self.keep(chunk, found)
+
+
+def parts_words(tokenizer) -> bool:
+    """Whether the tokenizer is of the kind that ``WordIds`` needs."""
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return ids("\n Word,") == [t.id for t in tokenizer.model.tokenize("word")] + ids(",") and ids(" wOrd's") == ids("word") + ids("'s")
+
+
+@lru_cache(maxsize=4)
+def id_cache(path: str) -> ChunkCache:
+    """One cache of ids per tokenizer in each Python worker."""
+    return (WordIds if parts_words(load_tokenizer(path)) else ChunkCache)(path, ids_bytes)
+
+
 def token_ids(text: str, path: str, end_id: int = END_ID) -> np.ndarray:
     """Ids of the whole text, then ``end_id``."""
-    parts = shared_cache(path, ids_bytes).values(split_chunks(text))
+    parts = id_cache(path).values(split_chunks(text))
     return np.frombuffer(b"".join([*parts, np.uint32(end_id).astype("<u4").tobytes()]), dtype="<u4")
 
 
