@@ -30,6 +30,16 @@ def test_counts_and_ids_equal_the_library(text):
     assert token_ids(text, WORDS).tolist() == [*expected(text, WORDS), 1]
 
 
+MARKED = st.lists(st.sampled_from(["a", "B", "É", "\u0130", "\u0301", "'s", "'S", "ß", "1", "_", ".", "$$", " ", "\n", "漢", "<|endoftext|>"]),
+                  max_size=12).map("".join)
+
+
+@settings(max_examples=500, deadline=None)
+@given(MARKED)
+def test_words_and_marks_apart_keep_their_ids(text):
+    assert token_ids(text, WORDS).tolist() == [*expected(text, WORDS), 1]
+
+
 @settings(max_examples=60, deadline=None)
 @given(TEXT, st.integers(0, 12))
 def test_every_prefix_is_exact(text, budget):
