@@ -126,7 +126,7 @@ def text_features(texts: list[str | None], model: ToxicityModel, known: dict[str
     split = [set(words_of(t or "")) for t in texts]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    if new := [*set().union(*split).difference(known)]:
+    if new := sorted(set().union(*split).difference(known), key=len):  # words of one length share narrow arrays
         known.update(zip(new, model.decide(new).tolist(), strict=True))
     return np.array([features(np.fromiter(map(known.__getitem__, words), float, len(words))) for words in split])
 
@@ -171,15 +171,16 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndar
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit the model on rows of ``text`` and ``toxic`` (0 or 1).
+    """Fit the model on rows of ``text`` and ``toxic`` (0 or 1); the caller bounds their number.
 
-    At most ``TRAINING_TEXTS`` different texts are used, those with the lowest
-    hashes.  Rows without a label are left out.  Without texts of both kinds,
-    every text gets the share of toxic texts as its probability.
+    Equal texts count once, as toxic if any label says so.  Rows without a
+    label are left out.  Without texts of both kinds, every text gets the share
+    of toxic texts as its probability.
     """
     rows = (labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-            .withColumn("doc_id", F.xxhash64("text")).dropDuplicates(["doc_id"]).orderBy("doc_id").limit(TRAINING_TEXTS))
-    rows = rows.persist()
+            .groupBy(F.xxhash64("text").alias("doc_id")).agg(F.max("toxic").alias("toxic"), F.any_value("text").alias("text")))
+    # Few bytes, much work: the size-based merging of partitions would leave one task.
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "doc_id").persist()
     try:
         n_toxic, n = (int(v or 0) for v in rows.agg(F.sum("toxic"), F.count(F.lit(1))).first())
         words = (rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
@@ -224,9 +225,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model for a corpus from the labels outside the held-out quarter."""
-    marked = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return train(documents.select("doc_id", "text").join(marked, "doc_id"))
+    """The model for a corpus from the labels outside the held-out quarter.
+
+    ``TRAINING_TEXTS`` of them are used, those whose ids have the lowest hashes.
+    They are picked on the labels alone, so that no other text is moved.
+    """
+    marked = (labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_TEXTS))
+    return train(documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
