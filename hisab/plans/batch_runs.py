@@ -281,13 +281,17 @@ def import_ledger_files(spark: SparkSession, folder: str, root: str | None = Non
     trees = json_files.incoming_category_trees(parsed)
     merged_trees = categories.merge_categories(
         t.category_nodes, categories.tree_nodes_from_json(trees, "categories", ["ledger_id", "file_order"]))
-    expenses = imports.append_imported_expenses(posting.post_expenses(t.expense_entries),
-                                                json_files.json_records(parsed))
     store.publish(json_files.json_records(parsed), root, "imported_json_records")
+    incoming = store.read_published(spark, root, "imported_json_records")
     store.publish(csv_rows.where(F.col("reject_reason").isNull()), root, "imported_csv_records")
     store.publish(json_files.rejected_json_files(parsed), root, "quarantined_files")
     store.publish(csv_rows.where(F.col("reject_reason").isNotNull()), root, "quarantined_csv_rows")
-    store.publish(expenses, root, "expenses_with_imports")
+    store.publish(imports.append_imported_expenses(posting.post_expenses(t.expense_entries), incoming),
+                  root, "expenses_with_imports")
+    store.publish(imports.append_imported_money(posting.post_income(t.income_entries), incoming, "income"),
+                  root, "income_with_imports")
+    store.publish(imports.append_imported_money(posting.post_investments(t.investment_entries), incoming, "investment"),
+                  root, "investments_with_imports")
     store.publish(merged_trees, root, "category_nodes")
     store.publish(settings, root, "ledger_settings")
     return store.read_published(spark, root, "ledger_settings")
