@@ -58,6 +58,15 @@ def wallet_balances(flows: DataFrame, settings: DataFrame) -> DataFrame:
             .select("ledger_id", *[F.coalesce(F.col(w), F.lit(0.0)).alias(w) for w in WALLETS]))
 
 
+def bd_wallet_balances(expenses: DataFrame, deposits: DataFrame, settings: DataFrame) -> DataFrame:
+    """The taka wallet alone, from the two logs that move it; one row per ledger in ``settings``."""
+    flows = (expenses.where(is_bd()).select("ledger_id", (-F.col("amount_local")).alias("wallet_bd"))
+             .unionByName(deposits.select("ledger_id", F.col("amount_tk").alias("wallet_bd"))))
+    sums = flows.groupBy("ledger_id").agg(F.sum("wallet_bd").alias("wallet_bd"))
+    return (settings.select("ledger_id").join(sums, "ledger_id", "left")
+            .select("ledger_id", F.coalesce("wallet_bd", F.lit(0.0)).alias("wallet_bd")))
+
+
 def bd_wallet_in_eur(wallets: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     """The taka wallet at a caller's rate; 0 unless the rate is positive."""
     eur = (F.col("wallet_bd") / F.lit(float(rate))) if rate and rate > 0 else F.lit(0.0)

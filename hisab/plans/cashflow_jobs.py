@@ -151,7 +151,11 @@ def wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def bd_wallet_in_eur(spark: SparkSession, folder: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Each ledger's taka wallet and its value in EUR at ``rate`` (0 unless the rate is positive)."""
-    return wallets.bd_wallet_in_eur(_wallets(spark, folder), rate)
+    t, cols = open_tables(spark, folder), wallets.WALLET_INPUTS
+    balances = wallets.bd_wallet_balances(posting.post_expenses(t.expense_entries, columns=cols["expense"]),
+                                          posting.post_deposits(t.deposit_entries, columns=cols["deposit"]),
+                                          t.ledger_settings)
+    return wallets.bd_wallet_in_eur(balances, rate)
 
 
 def wallet_offsets(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,17 @@ def _expenses(spark: SparkSession, folder: str) -> DataFrame:
     return posting.post_expenses(open_tables(spark, folder).expense_entries)
 
 
+# Posted columns behind the share reports; text such as descriptions is never shuffled for them.
+SHARE_INPUTS = {
+    "expense": ["ledger_id", "year", "region", "category", "subcategory", "subsubcategory", "amount_eur"],
+    "investment": ["ledger_id", "year", "type", "category", "amount"],
+}
+
+
+def _shared_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    return posting.post_expenses(open_tables(spark, folder).expense_entries, columns=SHARE_INPUTS["expense"])
+
+
 def _investments(spark: SparkSession, folder: str) -> DataFrame:
     return posting.post_investments(open_tables(spark, folder).investment_entries)
 
@@ -69,18 +80,19 @@ def distinct_subcategories(spark: SparkSession, folder: str, year: int | None =
 def expense_share(spark: SparkSession, folder: str, level: str = "category", year: int | None = None,
                   region: str | None = None, category: str = "Food", subcategory: str = "Groceries") -> DataFrame:
     """EUR spending per category level and its percentage of the ledger's total."""
-    return breakdowns.expense_share(_expenses(spark, folder), level, year, region, category, subcategory)
+    return breakdowns.expense_share(_shared_expenses(spark, folder), level, year, region, category, subcategory)
 
 
 def spending_share_report(spark: SparkSession, folder: str, year: int | None = None,
                           region: str | None = None) -> DataFrame:
     """Spending shares at all three category levels, each relative to its parent."""
-    return breakdowns.spending_share_report(_expenses(spark, folder), year, region)
+    return breakdowns.spending_share_report(_shared_expenses(spark, folder), year, region)
 
 
 def investment_share(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Invested amount per category and its share of the ledger's investments."""
-    return breakdowns.investment_share(_investments(spark, folder), year)
+    entries = open_tables(spark, folder).investment_entries
+    return breakdowns.investment_share(posting.post_investments(entries, columns=SHARE_INPUTS["investment"]), year)
 
 
 def fill_days(spark: SparkSession, folder: str) -> DataFrame:
