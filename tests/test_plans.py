@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hisab.operators import breakdowns
 from hisab.plans import batch_runs, cashflow_jobs, category_jobs, file_jobs, report_jobs
 
 JOBS = [
@@ -44,3 +45,23 @@ def test_year_filter_prunes_posted_partitions(spark, odd_dir, scratch):
     plan = _plan(posted)
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2024" in plan
     assert posted.select("year").distinct().collect()[0].year == 2024
+
+
+def test_taka_wallet_reads_only_the_logs_that_move_it(spark, small_dir):
+    files = " ".join(cashflow_jobs.bd_wallet_in_eur(spark, small_dir).inputFiles())
+    assert "expense_entries" in files and "deposit_entries" in files
+    assert "income_entries" not in files and "investment_entries" not in files
+
+
+def test_share_levels_of_a_small_ledger(spark):
+    # Made-up expenses: 30 of Food / Groceries (10 Milk, 20 Bread), 10 of Food / Out, 60 of Rent.
+    rows = [("Food", "Groceries", "Milk", 10.0), ("Food", "Groceries", "Bread", 20.0), ("Food", "Out", "", 10.0),
+            ("Rent", "", "", 60.0)]
+    expenses = spark.createDataFrame([(1, 2024, "GER", *r) for r in rows], "ledger_id long, year int, region string, "
+                                     "category string, subcategory string, subsubcategory string, amount_eur double")
+    expected = {"category": {"Food": 40.0, "Rent": 60.0}, "subcategory": {"Groceries": 75.0, "Out": 25.0},
+                "subsubcategory": {"Milk": 33.33, "Bread": 66.67}}
+    for level, shares in expected.items():
+        found = {r.key: r.share_pct for r in breakdowns.expense_share(expenses, level).collect()}
+        assert found.keys() == shares.keys()
+        assert all(abs(found[k] - shares[k]) < 0.01 for k in shares)
