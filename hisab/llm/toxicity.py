@@ -174,8 +174,10 @@ def train(labelled: DataFrame) -> ToxicityModel:
     """Fit the model on rows of ``text`` and ``toxic`` (0 or 1); the caller bounds their number.
 
     Equal texts count once, as toxic if any label says so.  Rows without a
-    label are left out.  Without texts of both kinds, every text gets the share
-    of toxic texts as its probability.
+    label are left out.  Where nothing tells toxic texts from others (no labels,
+    labels of one kind, no telling words), every text gets the share of toxic
+    texts as its probability, and at most half of ``THRESHOLD``: no text is
+    called toxic for what others are.
     """
     rows = (labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
             .groupBy(F.xxhash64("text").alias("doc_id")).agg(F.max("toxic").alias("toxic"), F.any_value("text").alias("text")))
@@ -187,7 +189,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
                  .withColumn("word", F.regexp_replace("word", r"[^\p{L}\p{N}]", "")).filter("word <> ''")
                  .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
                  .orderBy(F.desc("all"), "word").limit(TRAINING_WORDS).toPandas())
-        rate = (n_toxic + 0.5) / (n + 1)
+        rate = min((n_toxic + 0.5) / (n + 1), THRESHOLD / 2)
         none = ToxicityModel(np.zeros(1 << TABLE_BITS, "f4"), 0.0, np.array([np.log(rate / (1 - rate)), *[0.0] * N_FEATURES]))
         good = words["all"] - words["bad"]
         odds = np.log((words["bad"] + 0.5) / (n_toxic + 1)) - np.log((good + 0.5) / (n - n_toxic + 1))

@@ -20,3 +20,9 @@ def test_stages_keep_clean_documents(spark, make_documents, scratch):
     assert {r.doc_id for r in docs.collect()} == {d[0] for d in clean}
     assert docs.filter(F.col("text").contains("@example.com")).count() == 0
     assert corpus_pipeline.run(spark, scratch).select("doc_id").distinct().count() == 60
+
+
+def test_nothing_is_toxic_without_labels(spark, make_documents, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = make_documents([(i, f"clean text number {i}") for i in range(5)])
+    assert corpus_pipeline.without_toxic(spark, docs, scratch).count() == 5
