@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisab.llm.graphs import written
+from hisab.llm.graphs import in_written_order, written
 from hisab.llm.mixing import mix_sources
 from hisab.llm.ngram_join import link_similar
 from hisab.llm.packing import pack_documents
@@ -44,8 +44,8 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' places in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """The documents' places in training sequences, which follow the order of the table ``docs``."""
+    return pack_documents(in_written_order(docs), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

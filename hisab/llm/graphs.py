@@ -15,6 +15,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_written_order(table: DataFrame) -> DataFrame:
+    """The rows of a written table in their order there; a plain read deals files to tasks by size."""
+    name = F.col("_metadata.file_name")
+    place = {"_part": F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), "_file": name, "_row": F.col("_metadata.row_index")}
+    return (table.select("*", *[value.alias(c) for c, value in place.items()])
+            .repartitionByRange(*place).sortWithinPartitions(*place).drop(*place))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that has an edge.
 

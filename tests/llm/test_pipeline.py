@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hisab.llm.graphs import written
 
 
 def test_stages_keep_clean_documents(spark, make_documents, scratch):
@@ -26,3 +27,12 @@ def test_nothing_is_toxic_without_labels(spark, make_documents, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     docs = make_documents([(i, f"clean text number {i}") for i in range(5)])
     assert corpus_pipeline.without_toxic(spark, docs, scratch).count() == 5
+
+
+def test_packing_reads_documents_in_mixed_order(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda docs, tokenizer: docs)
+    # Later files are larger, and a plain read starts with the largest.
+    docs = make_documents([(i, " ".join(f"w{i * j}" for j in range(i * 20))) for i in range(40)])
+    table = written(docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id"), "mixed")
+    assert [r.doc_id for r in table.collect()] != [*range(40)]
+    assert [r.doc_id for r in corpus_pipeline.in_sequences(spark, table, "").collect()] == [*range(40)]
