@@ -3,13 +3,15 @@
 1. Every text gets 120 MinHash values.  Texts that agree in all five values of
    one of 24 bands share a bucket; a pair of similarity 0.8 misses all buckets
    with a probability below 0.0001.
-2. Each text is compared with two members of its buckets, the smallest and the
-   largest key.  MinHash values are compared eight at a time; given m equal
-   ones among n, the probability that the similarity reaches the threshold
-   follows from a uniform prior, and a pair below the tolerance is dropped.
+2. The texts of a bucket are compared with one another, except those that
+   earlier comparisons of the task already connect.  MinHash values are compared
+   eight at a time; given m equal ones among n, the probability that the
+   similarity reaches the threshold follows from a uniform prior, and a pair
+   below the tolerance is dropped.
 3. What is left connects texts into groups.  Within a group all pairs go
    through the same test, and those that pass are verified exactly on their
-   shingles.  Large groups are split: each meeting of two parts is a task.
+   shingles.  Large buckets and groups are split: each meeting of two parts is
+   a task.
 
 Equal texts are compared once.  Pairs never leave a task: it returns how many
 links each text has, and one linked text that leads to the smallest one.
@@ -37,6 +39,7 @@ HASHES = BANDS * BAND_ROWS
 AT_ONCE = 8
 TOLERANCE = 0.001
 PART_ROWS = 512
+BUCKET_ROWS = 4_096  # a bucket's part holds codes only, no texts
 
 _FACTORS = np.random.default_rng(7).integers(1 << 63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -89,22 +92,39 @@ def signed_texts(documents: DataFrame) -> DataFrame:
     return signed.join(first, ["key", "doc_id"]).dropDuplicates(["key"])
 
 
-def candidate_links(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a text and the smallest or largest key of one of its buckets that may reach the threshold."""
-    members = texts.select("key", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
-    pairs = (members.join(ends, "bucket").select("key", F.explode(F.array("low", "high")).alias("end"))
-             .filter("key <> end").select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")).distinct())
-    coded = (pairs.join(texts.select(F.col("key").alias("a"), F.col("codes").alias("codes_a")), "a")
-             .join(texts.select(F.col("key").alias("b"), F.col("codes").alias("codes_b")), "b"))
-
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            n = len(batch)
-            codes = np.frombuffer(b"".join([*batch["codes_a"], *batch["codes_b"]]), dtype=np.uint8).reshape(2 * n, HASHES)
-            yield batch[["a", "b"]].iloc[likely(codes, np.arange(n), np.arange(n, 2 * n), threshold)]
+def connect_part(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs that connect all texts of one task which share a bucket (``root``) and may reach the threshold."""
+    rows = rows.sort_values(["root", "key"], ignore_index=True)
+    bucket, side = rows["root"].to_numpy(), rows["side"].to_numpy()
+    keys, text = np.unique(rows["key"], return_inverse=True)
+    codes = np.frombuffer(b"".join(rows["codes"]), dtype=np.uint8).reshape(len(rows), HASHES)
+    group, pairs, two_parts = np.arange(len(keys)), [], (side != side[0]).any()
+    one = np.arange(len(rows))
+    for ahead in range(1, len(rows)):
+        one = one[one + ahead < len(rows)]
+        one = one[bucket[one] == bucket[one + ahead]]
+        if not len(one):
+            break
+        apart = group[text[one]] != group[text[one + ahead]]
+        new = one[apart & (side[one] != side[one + ahead])] if two_parts else one[apart]
+        new = new[likely(codes, new, new + ahead, threshold)]
+        for a, b in zip(text[new], text[new + ahead], strict=True):
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                pairs.append((keys[a], keys[b]))
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
-    return coded.mapInPandas(prune, "a long, b long")
+
+def candidate_links(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that connect all texts which share a bucket and may reach the threshold."""
+    members = texts.select("key", F.explode("bands").alias("root"))
+    # Near copies share many buckets; one of those with the same members is enough.
+    buckets = (members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"),
+                                           F.bit_xor(F.xxhash64("key")).alias("mark"))
+               .filter("n > 1").groupBy("n", "low", "high", "mark").agg(F.min("root").alias("root")).select("root"))
+    shared = written(members.join(buckets, "root").select("key", "root"), "ngram-join")
+    return (parts_of(shared, BUCKET_ROWS).join(texts.select("key", "codes"), "key").groupBy("group", "low", "high")
+            .applyInPandas(lambda part: connect_part(part, threshold), "a long, b long"))
 
 
 def link_part(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -147,17 +167,17 @@ def link_part(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"key": keys, "root": keys[[top(i) for i in range(n)]], "links": links, "documents": documents})
 
 
-def parts_of(groups: DataFrame) -> DataFrame:
+def parts_of(groups: DataFrame, part_rows: int) -> DataFrame:
     """Deal the texts of each group (``key``, ``root``) into tasks, so that every two texts of a group meet once."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
-    bins = F.lit(max(1, groups.count() // PART_ROWS))
+    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts"))
+    bins = F.lit(max(1, groups.count() // part_rows))
     own = F.pmod(F.xxhash64("key"), "parts")
     meeting: Column = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.col("root").alias("group"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("side")))
     alone = F.array(F.struct(F.pmod(F.xxhash64("root"), bins).alias("group"), F.lit(-1).cast("long").alias("low"),
                              F.lit(-1).cast("long").alias("high"), F.lit(0).cast("long").alias("side")))
-    return (groups.join(sizes, "root").select("key", F.explode(F.when(F.col("parts") == 1, alone).otherwise(meeting)).alias("p"))
-            .select("key", "p.*"))
+    return (groups.join(sizes, "root").select("key", "root", F.explode(F.when(F.col("parts") == 1, alone).otherwise(meeting)).alias("p"))
+            .select("key", "root", "p.*"))
 
 
 def link_similar(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -175,7 +195,7 @@ def link_similar(documents: DataFrame, threshold: float = THRESHOLD) -> DataFram
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     texts = written(signed_texts(rows), "ngram-join")
     groups = written(connected_components(candidate_links(texts, threshold)).withColumnRenamed("node", "key"), "ngram-join")
-    parts = parts_of(groups).join(texts.drop("bands"), "key")
+    parts = parts_of(groups, PART_ROWS).drop("root").join(texts.drop("bands"), "key")
     met = (parts.join(rows.select("key", "doc_id", "text"), ["key", "doc_id"]).groupBy("group", "low", "high")
            .applyInPandas(lambda part: link_part(part, threshold), "key long, root long, links long, documents long"))
     met = written(met, "ngram-join")

@@ -1,10 +1,11 @@
 """Links and classes against all pairs of made-up texts."""
 
 import numpy as np
+import pytest
 
 from hisab.llm import ngram_join
 from hisab.llm.graphs import connected_components
-from hisab.llm.ngram_join import least_matches, link_similar
+from hisab.llm.ngram_join import HASHES, candidate_links, least_matches, link_similar
 from hisab.llm.shingles import shingle_hashes
 
 
@@ -37,11 +38,21 @@ def texts(seed):
 
 def test_links_equal_all_pairs(make_documents, monkeypatch):
     monkeypatch.setattr(ngram_join, "PART_ROWS", 4)  # so that groups are split over tasks
+    monkeypatch.setattr(ngram_join, "BUCKET_ROWS", 3)
     rows = list(enumerate(texts(2), 5))
     found = link_similar(make_documents(rows).repartition(3)).collect()
     assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == expected(rows)
 
 
+@pytest.mark.parametrize("part_rows", [2, 4_096])
+def test_all_texts_of_a_bucket_are_compared(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(ngram_join, "BUCKET_ROWS", part_rows)
+    codes = np.random.default_rng(1).integers(256, size=(9, HASHES), dtype=np.uint8)
+    codes[5], codes[7] = codes[3], codes[2]  # neither pair has the smallest or the largest key
+    texts = spark.createDataFrame([(i, bytearray(c.tobytes()), [1]) for i, c in enumerate(codes)], "key long, codes binary, bands array<long>")
+    assert sorted(sorted(r) for r in candidate_links(texts, 0.8).collect()) == [[2, 7], [3, 5]]
+
+
 def test_repeated_rows_and_empty_table(make_documents):
     found = link_similar(make_documents([(1, "a b c d e f"), (1, "a b c d e f"), (2, "x")])).collect()
     assert sorted((r.doc_id, r.class_id, r.n_links, r.n_text_links) for r in found) == [(1, 1, 1, 0), (1, 1, 1, 0), (2, 2, 0, 0)]
