@@ -10,10 +10,11 @@ secrets have no numbered format; keyed hashes of the same look replace them.
 | Kind | What stays |
 | --- | --- |
 | payment card number (13 to 19 digits) | first digit, separators; the check digit is right again |
-| telephone number | separators, first digit of area and exchange |
+| North American telephone number | separators, first digit of area and exchange |
+| other telephone number with + | separators, country code |
 | social security number | dashes; the result is a valid number |
 | IPv4 address | its form |
-| date (2024-05-31, 31.05.2024, 31/05/2024) | its form; a real day from 1800 to 2199 |
+| date (2024-05-31, 31.05.2024, 31/05/2024, 05/31/2024) | its form; a real day from 1800 to 2199 |
 | e-mail address, hexadecimal secret of 32 to 64 digits | its form |
 """
 
@@ -32,12 +33,16 @@ FIRST_DAY, DAYS = "1800-01-01", (365, 400)
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w-])"
+DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/)\d{4})(?!-|(?![Tt]\d\d)\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-PHONE = r"(?<![\w.-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
-PERSONAL = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, CARD))
+PHONE = (r"(?<![\w.-])(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|[2-9]\d\d[2-9]\d{6}(?!\.\d))(?![\w-])")
+ABROAD = r"(?<![\w.+-])\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\w)"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# All digit groups in a row, up to one where another kind begins; the cards are looked for among them.
+CARD = (r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)(?:(?:-| (?!" + "|".join((r"[A-Za-z0-9._%+-]{1,64}+@", DATE, SOCIAL, ADDRESS, PHONE))
+        + r"))\d++(?!\w))*+")
+PERSONAL = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, ABROAD, CARD))
 
 
 def number(text: Column) -> Column:
@@ -48,7 +53,7 @@ def keyed_hash(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("/", F.lit(key), *[p.cast("string") for p in parts]), 256)
 
 
-def permute(left: Column, right: Column, sizes: tuple[int, int], key: str, kind: str) -> Column:
+def permute(left: Column, right: Column, sizes: tuple[int | Column, int | Column], key: str, kind: str) -> Column:
     """The pair (left, right) permuted within ``sizes[0] * sizes[1]`` pairs, as a struct of two numbers."""
     def turn(pair: Column, i: Column) -> Column:
         first = i % 2 == 0
@@ -108,6 +113,41 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return reduce(lambda when, x: when.when(*x), lengths[1:], F.when(*lengths[0]))
 
 
+def cards_pseudonym(value: Column, key: str) -> Column:
+    """Digit groups with the cards among them replaced.
+
+    If the groups are not one card as a whole, a card is a run of whole groups.
+    Where valid runs overlap, those of 16 or 15 digits go first.
+    """
+    def run_at(groups: Column, i: Column) -> Column:
+        def ranked(n: Column) -> Column:
+            digits = F.regexp_replace(F.concat_ws("", F.slice(groups, i + 1, n)), "[^0-9]", "")
+            size = F.length(digits)
+            valid = size.between(13, 19) & digits.rlike("^[2-6]") & (luhn_digit(F.substr(digits, F.lit(1), size - 1)) == number(F.right(digits, F.lit(1))))
+            return F.when(valid, F.struct(F.when(n == F.size(groups), 0).when(size.isin(15, 16), 1).otherwise(2).alias("rank"), (-n).alias("n")))
+
+        return F.array_min(F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)), ranked))
+
+    def replaced(both: Column) -> Column:
+        groups, runs = both["groups"], both["runs"]
+
+        def step(state: Column, i: Column) -> Column:
+            run = F.get(runs, i)
+            n = -run["n"]
+            better = F.exists(F.slice(runs, i + 2, n - 1), lambda r: F.coalesce(r["rank"] == 1, F.lit(False)))
+            taken = run.isNotNull() & ((run["rank"] < 2) | ~better)
+            return (F.when(i < state["next"], state)
+                    .when(taken, F.struct(F.concat(state["out"], card_pseudonym(F.concat_ws("", F.slice(groups, i + 1, n)), key)).alias("out"),
+                                          (i + n).alias("next")))
+                    .otherwise(F.struct(F.concat(state["out"], F.get(groups, i)).alias("out"), state["next"].alias("next"))))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), F.struct(F.lit("").alias("out"), F.lit(0).alias("next")),
+                           step, lambda state: state["out"])
+
+    return with_value(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)), lambda groups: with_value(
+        F.struct(groups.alias("groups"), F.transform(groups, lambda _, i: run_at(groups, i)).alias("runs")), replaced))
+
+
 def phone_pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     last = F.right(digits, F.lit(10))
@@ -119,6 +159,20 @@ def phone_pseudonym(value: Column, key: str) -> Column:
     return refill(value, new)
 
 
+def abroad_pseudonym(value: Column, key: str) -> Column:
+    """The country code stays, the digits after it are permuted in two halves."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    code = F.regexp_extract(digits, COUNTRY, 0)
+    rest = F.substr(digits, F.length(code) + 1)
+    left = F.floor(F.length(rest) / 2).cast("int")
+    right = F.length(rest) - left
+    filled = lambda half, n: F.right(F.concat(F.lit("0" * 8), half.cast("string")), n)
+    new = with_value(permute(number(F.left(rest, left)), number(F.right(rest, right)),
+                             (F.pow(F.lit(10), left).cast("long"), F.pow(F.lit(10), right).cast("long")), key, "abroad"),
+                     lambda p: F.concat(code, filled(p["l"], left), filled(p["r"], right)))
+    return refill(value, new)
+
+
 def address_pseudonym(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), number)
     new = with_value(permute(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65_536, 65_536), key, "ip"),
@@ -141,16 +195,28 @@ def social_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_pseudonym(value: Column, key: str) -> Column:
-    """Days that do not exist and days outside the permuted range stay as they are."""
-    def moved(pattern: str) -> Column:
-        day = F.try_to_date(value, pattern)
-        since = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        new = with_value(permute(F.floor(since / DAYS[1]), (since % DAYS[1]).cast("long"), DAYS, key, "date"), lambda p: F.date_format(
-            F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * DAYS[1] + p["r"]).cast("int")), pattern))
-        return F.when(since.between(0, DAYS[0] * DAYS[1] - 1), new).otherwise(value)
+    """Days that do not exist and days outside the permuted range stay as they are.
+
+    A date with slashes is read with the month first only if it is no date
+    otherwise.  Its pseudonym is of that kind too, so that no other date gets it:
+    the permutation is repeated until the day is above 12.
+    """
+    def day_after(since: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), since.cast("int"))
+
+    def turned(since: Column) -> Column:
+        return with_value(permute(F.floor(since / DAYS[1]), (since % DAYS[1]).cast("long"), DAYS, key, "date"),
+                          lambda p: p["l"] * DAYS[1] + p["r"])
+
+    def moved(pattern: str, month_first: bool = False) -> Column:
+        since = F.datediff(F.try_to_date(value, pattern), F.lit(FIRST_DAY).cast("date"))
+        new = turned(since)
+        if month_first:
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), new, lambda n, _: F.when(F.day(day_after(n)) > 12, n).otherwise(turned(n)))
+        return F.when(since.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(day_after(new), pattern)).otherwise(value)
 
-    return (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("/"), moved("dd/MM/yyyy"))
-            .otherwise(moved("dd.MM.yyyy")))
+    return (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
+            .when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), moved("dd/MM/yyyy")).otherwise(moved("MM/dd/yyyy", month_first=True)))
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
@@ -172,7 +238,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(SOCIAL), social_pseudonym(value, key))
             .when(whole(ADDRESS), address_pseudonym(value, key))
             .when(whole(PHONE), phone_pseudonym(value, key))
-            .otherwise(card_pseudonym(value, key)))
+            .when(value.startswith("+"), abroad_pseudonym(value, key))
+            .otherwise(cards_pseudonym(value, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,8 @@ FORMATS = {
     "123-45-6789": r"\d{3}-\d\d-\d{4}", "10.0.255.1": r"\d+\.\d+\.\d+\.\d+", "2024-02-29": r"\d{4}-\d\d-\d\d",
     "31.12.1999": r"\d\d\.\d\d\.\d{4}", "01/05/2024": r"\d\d/\d\d/\d{4}", "jo.81@mail7.example.com": r"\w+@\w+\.example",
     "0c497b5014f705c0be648d68b816f88c209136eb": r"[0-9a-f]{40}",
+    "05/31/1980": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "2024-05-31T10:00": r"\d{4}-\d\d-\d\dT10:00", "6525554544": r"6\d\d5\d{6}",
+    "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "+353 1 496 0000": r"\+353 \d \d{3} \d{4}",
 }
 KEPT = ["4111111111111112", "9890149938096989", "10.0.256.1", "2024-02-30", "666-45-6789", "version 2.0.", "a@b", "x4111111111111111",
         "plain text, 12 words"]
@@ -45,6 +47,17 @@ def test_other_text_stays(replaced):
     assert replaced[90].text is None and replaced[91].text == "" and replaced[90].n_replaced == 0
 
 
+def test_cards_next_to_other_numbers(make_documents):
+    card = "4111 1111 1111 1111"
+    texts = [card, f"{card} 12/27", f"{card} 123", "3 4111111111111111", f"2024 {card}", f"12345 {card} 99", f"{card} {card}",
+             f"{card} 652-555-4544", f"{card} 2024-05-31", f"{card} 10.0.0.1", f"{card} 81@example.com"]
+    found = [r.text for r in pseudonymise(make_documents([*enumerate(texts)]).coalesce(1), "key").orderBy("doc_id").collect()]
+    new = found[0]
+    assert found[1:3] == [f"{new} 12/27", f"{new} 123"] and found[3] == "3 " + new.replace(" ", "")
+    assert found[4:7] == [f"2024 {new}", f"12345 {new} 99", f"{new} {new}"]
+    assert all(f.startswith(new) and f[20:] != t[20:] for f, t in zip(found[7:], texts[7:], strict=True))
+
+
 def test_no_two_values_share_a_pseudonym(make_documents):
     numbers = [f"123-45-{n:04d}" for n in range(1, 3000)]
     text = pseudonymise(make_documents([(1, " ".join(numbers))]), "key").first().text
