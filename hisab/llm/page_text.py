@@ -104,7 +104,7 @@ def text_features(text: str, linked: int) -> list[str]:
     words = text.count(" ") + 1
     return ["every", f"words {min(int(np.log2(words)), 6)}", f"linked {min(int(4 * linked / len(text)), 4)}",
             "stop" if text[-1] in ".!?…\"'»”" else "no stop", *(["copyright"] if "©" in text else []),
-            *(["digits"] if 4 * sum(map(str.isdigit, text[:200])) > len(text[:200]) else [])]
+            *(["digits"] if 4 * sum(map(str.isdigit, text)) > len(text) else [])]
 
 
 class ChainModel:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hisab.llm.page_text import LeafBlocks, extract_main_text, main_text, train
+from hisab.llm.page_text import LeafBlocks, extract_main_text, main_text, text_features, train
 
 
 def labelled(n):
@@ -43,3 +43,8 @@ def test_odd_pages(spark, model):
 def test_labels_come_from_the_nearest_marked_element():
     blocks = LeafBlocks().read('<div data-main="1"><p>a</p><div data-main="0">b</div>c</div>d')
     assert [(text, label) for text, _, label in blocks] == [("a", "1"), ("b", "0"), ("c", "1"), ("d", None)]
+
+
+def test_digits_count_over_the_whole_block():
+    assert "digits" in text_features("word " * 50 + "12345 " * 100, 0)
+    assert "digits" not in text_features("12345 " * 50 + "word " * 500, 0)
