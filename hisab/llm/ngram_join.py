@@ -37,7 +37,7 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
 AT_ONCE = 8
-TOLERANCE = 0.001
+TOLERANCE = 1e-6  # for each of 15 steps; what is left is verified exactly
 PART_ROWS = 512
 BUCKET_ROWS = 4_096  # a bucket's part holds codes only, no texts
 
@@ -98,7 +98,7 @@ def connect_part(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     bucket, side = rows["root"].to_numpy(), rows["side"].to_numpy()
     keys, text = np.unique(rows["key"], return_inverse=True)
     codes = np.frombuffer(b"".join(rows["codes"]), dtype=np.uint8).reshape(len(rows), HASHES)
-    group, pairs, two_parts = np.arange(len(keys)), [], (side != side[0]).any()
+    group, pairs, two_parts = np.arange(len(keys)), [], rows["low"][0] != rows["high"][0]
     one = np.arange(len(rows))
     for ahead in range(1, len(rows)):
         one = one[one + ahead < len(rows)]
@@ -144,7 +144,7 @@ def link_part(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
             root[i] = i = root[root[i]]
         return i
 
-    two_parts = (side != side[0]).any()
+    two_parts = rows["low"][0] != rows["high"][0]  # one of them may be empty
     for i in range(n - 1):
         others = np.arange(i + 1, n)
         near = np.minimum(sizes[i], sizes[others]) >= threshold * np.maximum(sizes[i], sizes[others])

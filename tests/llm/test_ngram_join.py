@@ -1,5 +1,7 @@
 """Links and classes against all pairs of made-up texts."""
 
+from math import comb
+
 import numpy as np
 import pytest
 
@@ -64,6 +66,15 @@ def test_pruning_keeps_similar_pairs():
     assert list(least) == sorted(least) and least[0] < 8 * 0.5 and 120 * 0.6 < least[-1] < 120 * 0.75
 
 
+def test_all_pruning_steps_together_lose_few_pairs():
+    step = np.array([comb(8, m) * 0.8 ** m * 0.2 ** (8 - m) for m in range(9)])
+    equal = np.ones(1)  # probabilities of the numbers of equal values in a pair of similarity 0.8 that is still there
+    for least in least_matches(0.8):
+        equal = np.convolve(equal, step)
+        equal[:least] = 0
+    assert 1 - equal.sum() < 0.0001
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {(r.node, r.root) for r in connected_components(edges).collect()}
