@@ -1,20 +1,25 @@
-"""Small helpers for one category tree held as a set of name paths.
+"""Small helpers for one category tree held as nested maps.
 
-A tree is a set of tuples; every proper prefix of a path is also in the
-set.  The helpers apply one owner edit at a time, which is what makes edits
-order-dependent; they run inside a grouped task, one tree per group.
+A tree maps each name to the tree below it, as the JSON ledger files do; a
+leaf has an empty one.  An edit walks down its path and changes one map, so it
+costs the depth of its node, however large the tree is, and a renamed node
+takes its subtree along without touching it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 Path = tuple[str, ...]
+Tree = dict[str, "Tree"]
 
 
-def json_object_paths(text: str | None) -> list[Path] | None:
-    """All key paths of a nested JSON object (``{}`` is a leaf); None when not an object."""
+def tree_from_json(text: str | None) -> Tree | None:
+    """The tree that a nested JSON object describes; None when the text is no object.
+
+    A value that is no object makes a leaf.
+    """
     if text is None:
         return None
     try:
@@ -23,28 +28,45 @@ def json_object_paths(text: str | None) -> list[Path] | None:
         return None
     if not isinstance(root, dict):
         return None
-    paths: list[Path] = []
-    stack: list[tuple[Path, dict]] = [((), root)]
-    while stack:
-        prefix, node = stack.pop()
+    pending = [root]
+    while pending:
+        node = pending.pop()
         for name, child in node.items():
-            path = prefix + (str(name),)
-            paths.append(path)
             if isinstance(child, dict):
-                stack.append((path, child))
-    return paths
+                pending.append(child)
+            else:
+                node[name] = {}
+    return root
+
+
+def tree_paths(tree: Tree) -> Iterator[Path]:
+    """The path of every node, parents before their children."""
+    pending = [((), tree)]
+    while pending:
+        prefix, node = pending.pop()
+        for name, child in node.items():
+            path = (*prefix, name)
+            yield path
+            if child:
+                pending.append((path, child))
 
 
-def _is_under(path: Path, prefix: Path) -> bool:
-    return len(path) >= len(prefix) and path[: len(prefix)] == prefix
+def insert_path(tree: Tree, path: Iterable[str]) -> None:
+    """Make sure that a node and those above it exist."""
+    for name in path:
+        tree = tree.setdefault(name, {})
 
 
-def remove_subtree(tree: set[Path], node: Path, keep_node: bool = False) -> None:
-    doomed = [p for p in tree if _is_under(p, node) and (not keep_node or len(p) > len(node))]
-    tree.difference_update(doomed)
+def parent_of(tree: Tree, path: Path) -> Tree | None:
+    """The map that holds the node at ``path``; None when there is no such node."""
+    for name in path[:-1]:
+        if name not in tree:
+            return None
+        tree = tree[name]
+    return tree if path and path[-1] in tree else None
 
 
-def add_child(tree: set[Path], path: Iterable[str], name: str | None) -> None:
+def add_child(tree: Tree, path: Iterable[str], name: str | None) -> None:
     """Add ``name`` as an empty child of the node reached by walking ``path``.
 
     The walk enters each name present under the current node and skips an
@@ -52,43 +74,30 @@ def add_child(tree: set[Path], path: Iterable[str], name: str | None) -> None:
     """
     if not name:
         return
-    current: Path = ()
     for step in path:
-        if current + (step,) in tree:
-            current = current + (step,)
-    child = current + (name,)
-    remove_subtree(tree, child, keep_node=True)
-    tree.add(child)
+        tree = tree.get(step, tree)
+    tree[name] = {}
 
 
-def rename_node(tree: set[Path], path: Iterable[str], name: str | None) -> None:
-    """Rename the node at ``path`` and move its subtree; a sibling of that name is replaced."""
-    old = tuple(path)
-    if not name or not old or old not in tree or old[-1] == name:
-        return
-    new = old[:-1] + (name,)
-    remove_subtree(tree, new)
-    moved = [p for p in tree if _is_under(p, old)]
-    tree.difference_update(moved)
-    tree.update(new + p[len(old):] for p in moved)
-
+def rename_node(tree: Tree, path: Path, name: str | None) -> None:
+    """Rename the node at ``path``, which keeps its subtree; a sibling of that name is replaced."""
+    siblings = parent_of(tree, path)
+    if name and siblings is not None and path[-1] != name:
+        siblings[name] = siblings.pop(path[-1])
 
-def delete_node(tree: set[Path], path: Iterable[str]) -> None:
-    node = tuple(path)
-    if node and node in tree:
-        remove_subtree(tree, node)
 
+def delete_node(tree: Tree, path: Path) -> None:
+    siblings = parent_of(tree, path)
+    if siblings is not None:
+        del siblings[path[-1]]
 
-def replace_tree(tree: set[Path], new_tree: str | None) -> None:
-    paths = json_object_paths(new_tree)
-    if paths is None:
-        return
-    tree.clear()
-    tree.update(paths)
 
+def apply_edit(tree: Tree, action: str, path: Iterable[str] | None, new_name: str | None, new_tree: str | None) -> None:
+    """Change ``tree`` by one edit; an edit of a node that does not exist does nothing.
 
-def apply_edit(tree: set[Path], action: str, path: Iterable[str] | None, new_name: str | None,
-               new_tree: str | None) -> None:
+    ``replace`` puts ``new_tree`` in the place of the whole tree, ``merge`` puts
+    each of its top categories in the place of the one of that name.
+    """
     path = tuple(path) if path is not None else ()
     if action == "add":
         add_child(tree, path, new_name)
@@ -96,5 +105,9 @@ def apply_edit(tree: set[Path], action: str, path: Iterable[str] | None, new_nam
         rename_node(tree, path, new_name)
     elif action == "delete":
         delete_node(tree, path)
-    elif action == "replace":
-        replace_tree(tree, new_tree)
+    elif action in ("replace", "merge"):
+        new = tree_from_json(new_tree)
+        if new is not None:
+            if action == "replace":
+                tree.clear()
+            tree.update(new)

@@ -2,19 +2,22 @@
 
 A node's ``path`` lists names from the top category down.  Depth-first
 order with sorted siblings is plain array order, so ranking needs no
-recursion.  Edits are order-dependent per tree and run one tree per group;
-trees without edits never leave the JVM.
+recursion.  Edits are order-dependent per tree: a tree's nodes and edits pass
+one task in order, which holds that tree alone.  Trees without edits never
+leave the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hisab.constants import DEFAULT_CATEGORY_TREE
-from hisab.functions.trees import apply_edit, json_object_paths
+from hisab.functions.trees import apply_edit, insert_path, tree_from_json, tree_paths
 from hisab.session import ship_to_workers
 
 NODE_SCHEMA = "ledger_id long, region string, path array<string>"
@@ -73,66 +76,88 @@ def category_children(nodes: DataFrame, region: str = "GER", parent: list[str] |
     return named.select("ledger_id", "name", F.row_number().over(by_name).cast("int").alias("ordinal"))
 
 
-def _edit_tree_group(nodes: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
-    """Apply one tree's edits in order; runs once per (ledger, region) group."""
-    key = edits if len(edits) else nodes
-    ledger_id, region = int(key["ledger_id"].iloc[0]), key["region"].iloc[0]
-    tree = {tuple(p) for p in nodes["path"]}
-    for edit in edits.sort_values(["edited_at", "edit_id"]).itertuples(index=False):
-        apply_edit(tree, edit.action, edit.path, edit.new_name, edit.new_tree)
-    paths = sorted(tree)
-    return pd.DataFrame({"ledger_id": pd.Series([ledger_id] * len(paths), dtype="int64"),
-                         "region": pd.Series([region] * len(paths), dtype=object),
-                         "path": pd.Series([list(p) for p in paths], dtype=object)})
+EDITS = "ledger_id long, region string, at timestamp, after_files boolean, id long, action string, path array<string>, new_name string, new_tree string"
+
+
+def owner_edits(edits: DataFrame) -> DataFrame:
+    """Owners' edits in the layout that :func:`edit_trees` applies."""
+    return edits.select(*TREE_KEYS, F.col("edited_at").alias("at"), F.lit(True).alias("after_files"), F.col("edit_id").alias("id"),
+                        "action", "path", "new_name", "new_tree")
+
+
+def _edited_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Go through trees one after another, each with its stored nodes first and then its edits in order."""
+    key, tree = None, {}
+
+    def rows() -> list[tuple]:
+        return [(*key, list(path)) for path in tree_paths(tree)]
+
+    for batch in batches:
+        done = []
+        for ledger_id, region, action, path, new_name, new_tree in zip(
+                *(batch[c] for c in (*TREE_KEYS, "action", "path", "new_name", "new_tree")), strict=True):
+            if key != (ledger_id, region):
+                done += rows()
+                key, tree = (ledger_id, region), {}
+            if action == "stored":
+                insert_path(tree, path)
+            else:
+                apply_edit(tree, action, path, new_name, new_tree)
+        yield pd.DataFrame(done, columns=[*TREE_KEYS, "path"])
+    yield pd.DataFrame(rows(), columns=[*TREE_KEYS, "path"])
+
+
+def edit_trees(nodes: DataFrame, edits: DataFrame) -> DataFrame:
+    """The trees after ``edits`` in the order of ``at``, ``after_files`` and ``id``, each on what the earlier ones left."""
+    ship_to_workers(nodes.sparkSession)
+    current, edited = nodes.select(*TREE_KEYS, "path"), edits.select(*TREE_KEYS).distinct()
+    stored = current.join(edited, TREE_KEYS, "left_semi").withColumn("action", F.lit("stored"))
+    order = [*TREE_KEYS, F.asc_nulls_first("at"), "after_files", "id"]
+    changed = (edits.unionByName(stored, allowMissingColumns=True).repartition(*TREE_KEYS).sortWithinPartitions(*order)
+               .select(*TREE_KEYS, "action", "path", "new_name", "new_tree").mapInPandas(_edited_trees, NODE_SCHEMA))
+    return current.join(edited, TREE_KEYS, "left_anti").unionByName(changed)
 
 
 def apply_category_edits(nodes: DataFrame, edits: DataFrame, actions: list[str] | None = None) -> DataFrame:
     """Apply owners' edits in ``edited_at``, ``edit_id`` order, each on the tree left by the earlier ones.
 
-    Edits of one region never touch another region's tree, so each
-    (ledger, region) tree is edited on its own.  Trees without edits pass
-    through untouched; only edited trees go through the grouped task.
+    Edits of one region never touch another region's tree.
     """
-    kept_edits = edits if actions is None else edits.where(F.col("action").isin(*actions))
-    kept_edits = kept_edits.select("ledger_id", "region", "action", "path", "new_name", "new_tree",
-                                   "edited_at", "edit_id")
-    current = nodes.select(*TREE_KEYS, "path")
-    edited_keys = kept_edits.select(*TREE_KEYS).distinct()
-    untouched = current.join(edited_keys, TREE_KEYS, "left_anti")
-    touched = current.join(edited_keys, TREE_KEYS, "left_semi")
-    ship_to_workers(nodes.sparkSession)
-    edited = (touched.groupBy(*TREE_KEYS).cogroup(kept_edits.groupBy(*TREE_KEYS))
-              .applyInPandas(_edit_tree_group, NODE_SCHEMA))
-    return untouched.unionByName(edited)
+    return edit_trees(nodes, owner_edits(edits if actions is None else edits.where(F.col("action").isin(*actions))))
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
 def nested_object_paths(texts: pd.Series) -> pd.Series:
-    """Key paths of each nested JSON object text; null when the text is not an object."""
-    return texts.map(lambda t: None if (p := json_object_paths(t)) is None else [list(x) for x in p])
+    """Key paths of each nested JSON object text; none when the text is not an object."""
+    return texts.map(lambda t: [list(path) for path in tree_paths(tree_from_json(t) or {})], na_action=None)
 
 
-def tree_nodes_from_json(trees: DataFrame, tree_col: str, key_cols: list[str]) -> DataFrame:
-    """Explode a column of region -> nested-object JSON into (keys..., region, path) node rows."""
-    ship_to_workers(trees.sparkSession)
-    paths = trees.select(*key_cols, F.explode(nested_object_paths(F.col(tree_col))).alias("p"))
-    return paths.where(F.size("p") >= 2).select(
-        *key_cols, F.col("p")[0].alias("region"), F.slice("p", 2, F.size("p") - 1).alias("path"))
+def file_subtrees(files: DataFrame) -> DataFrame:
+    """The top categories of ledger files, each with the JSON text of what is below it.
+
+    ``files`` has ``ledger_id``, ``file_order`` and ``categories``, an object of
+    regions.  Only its two upper levels are read here.
+    """
+    inner = "map<string, string>"
+    regions = files.select("ledger_id", "file_order", F.explode(F.from_json("categories", inner)).alias("region", "tops"))
+    return regions.select("ledger_id", "region", "file_order", F.explode(F.from_json("tops", inner)).alias("top", "subtree"))
 
 
-def merge_categories(nodes: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_categories(nodes: DataFrame, subtrees: DataFrame) -> DataFrame:
     """Merge incoming trees: each incoming (region, top category) replaces that whole subtree.
 
-    ``incoming`` has ledger_id, region, path and ``file_order`` (later wins).
-    Only the last file holding a (region, top category) matters, so the
-    sequence of merges reduces to one choice per top category.
+    ``subtrees`` has ledger_id, region, top, ``file_order`` (later wins) and the
+    JSON text ``subtree``.  Only the last file holding a (region, top category)
+    matters, so it is picked by the keys alone, and only its text is parsed.
     """
-    with_top = incoming.withColumn("top", F.col("path")[0])
-    last = with_top.groupBy("ledger_id", "region", "top").agg(F.max("file_order").alias("file_order"))
-    winners = with_top.join(last, ["ledger_id", "region", "top", "file_order"], "left_semi")
-    kept = (nodes.select(*TREE_KEYS, "path").withColumn("top", F.col("path")[0])
-            .join(last.select("ledger_id", "region", "top"), ["ledger_id", "region", "top"], "left_anti"))
-    return kept.select(*TREE_KEYS, "path").unionByName(winners.select(*TREE_KEYS, "path")).distinct()
+    ship_to_workers(nodes.sparkSession)
+    keys = [*TREE_KEYS, "top"]
+    last = subtrees.groupBy(*keys).agg(F.max("file_order").alias("file_order"))
+    below = subtrees.join(last, [*keys, "file_order"], "left_semi").select(*keys, nested_object_paths("subtree").alias("below"))
+    top = F.array("top")
+    winners = below.select(*TREE_KEYS, F.explode(F.concat(F.array(top), F.transform("below", lambda p: F.concat(top, p)))).alias("path"))
+    kept = nodes.select(*TREE_KEYS, "path").withColumn("top", F.col("path")[0]).join(last, keys, "left_anti")
+    return kept.select(*TREE_KEYS, "path").unionByName(winners).distinct()
 
 
 def own_paths(expenses: DataFrame) -> Column:

@@ -279,8 +279,7 @@ def import_ledger_files(spark: SparkSession, folder: str, root: str | None = Non
     csv_rows = csv_files.load_csv_ledger_files(docs)
     settings = imports.merge_settings(t.ledger_settings, json_files.latest_balances(parsed))
     trees = json_files.incoming_category_trees(parsed)
-    merged_trees = categories.merge_categories(
-        t.category_nodes, categories.tree_nodes_from_json(trees, "categories", ["ledger_id", "file_order"]))
+    merged_trees = categories.merge_categories(t.category_nodes, categories.file_subtrees(trees))
     store.publish(json_files.json_records(parsed), root, "imported_json_records")
     incoming = store.read_published(spark, root, "imported_json_records")
     store.publish(csv_rows.where(F.col("reject_reason").isNull()), root, "imported_csv_records")

@@ -44,8 +44,7 @@ def merge_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored category trees with the trees of the imported JSON files merged in."""
     t = open_tables(spark, folder)
     trees = json_files.incoming_category_trees(json_files.parse_json_docs(t.ledger_docs))
-    incoming = categories.tree_nodes_from_json(trees, "categories", ["ledger_id", "file_order"])
-    return categories.merge_categories(t.category_nodes, incoming)
+    return categories.merge_categories(t.category_nodes, categories.file_subtrees(trees))
 
 
 def load_csv_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
