@@ -15,10 +15,19 @@ import inspect
 import json
 import sys
 
-from hisab.plans import batch_runs, cashflow_jobs, category_jobs, file_jobs, report_jobs
+from hisab.plans import (
+    batch_runs,
+    cashflow_jobs,
+    category_jobs,
+    category_updates,
+    file_imports,
+    file_jobs,
+    report_jobs,
+    stored_tables,
+)
 from hisab.streaming import ledger_streams
 
-MODULES = [cashflow_jobs, report_jobs, category_jobs, file_jobs, batch_runs, ledger_streams]
+MODULES = [cashflow_jobs, report_jobs, category_jobs, category_updates, file_jobs, batch_runs, file_imports, stored_tables, ledger_streams]
 
 
 def available_jobs() -> dict:

@@ -55,33 +55,31 @@ def pivot_margins(expenses: DataFrame, year: int | None = None, region: str | No
     return long_pivot(rows, ["ledger_id"], "month", "category", "measure", margins=True)
 
 
-def expense_drilldown_report(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
-    """All three pivot levels with margins, for every category and subcategory at once.
+def monthly_spending(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
+    """Spending per ledger, month and full category path, from which all coarser monthly sums follow."""
+    names = ["category", "subcategory", "subsubcategory"]
+    return filter_expenses(expenses, year=year, region=region).groupBy(
+        "ledger_id", month_start("date").alias("month"), *names).agg(F.sum(report_measure(region)).alias("amount"))
+
 
-    Each level is one pivot grouped by its parents, so every parent gets its
-    own grid of its own months and keys, all computed in the same job.
+def drilldown_levels(spending: DataFrame) -> DataFrame:
+    """The month pivots of all three category levels with margins, from :func:`monthly_spending`.
+
+    Each sum counts for its category, for its subcategory below that, and for
+    its sub-subcategory below both.  All levels are one pivot, grouped by the
+    names above a key, so every parent gets a grid of its own months and keys.
     """
-    kept = filter_expenses(expenses, year=year, region=region)
-    rows = kept.select("ledger_id", month_start("date").alias("month"),
-                       F.col("category").alias("parent_category"),
-                       F.col("subcategory").alias("parent_subcategory"),
-                       "category", "subcategory", "subsubcategory",
-                       F.col(report_measure(region)).alias("measure"))
-    null = F.lit(None).cast("string")
-    levels = [
-        (1, ["ledger_id"], "category"),
-        (2, ["ledger_id", "parent_category"], "subcategory"),
-        (3, ["ledger_id", "parent_category", "parent_subcategory"], "subsubcategory"),
-    ]
-    out = None
-    for level, groups, key in levels:
-        part = long_pivot(rows, groups, "month", key, "measure", margins=True).select(
-            "ledger_id", F.lit(level).alias("level"),
-            F.col("parent_category") if "parent_category" in groups else null.alias("parent_category"),
-            F.col("parent_subcategory") if "parent_subcategory" in groups else null.alias("parent_subcategory"),
-            "month", F.col(key).alias("key"), "amount")
-        out = part if out is None else out.unionByName(part)
-    return out
+    names = [F.col(c) for c in ("category", "subcategory", "subsubcategory")]
+    keys = F.array(*[F.struct(F.array(*names[:n]).cast("array<string>").alias("parents"), names[n].alias("key")) for n in range(3)])
+    rows = spending.select("ledger_id", "month", "amount", F.explode(keys).alias("k")).select("ledger_id", "month", "amount", "k.parents", "k.key")
+    pivot = long_pivot(rows, ["ledger_id", "parents"], "month", "key", "amount", margins=True)
+    return pivot.select("ledger_id", (F.size("parents") + 1).alias("level"), F.get("parents", F.lit(0)).alias("parent_category"),
+                        F.get("parents", F.lit(1)).alias("parent_subcategory"), "month", "key", "amount")
+
+
+def expense_drilldown_report(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
+    """All three pivot levels with margins, for every category and subcategory at once."""
+    return drilldown_levels(monthly_spending(expenses, year, region))
 
 
 def distinct_categories(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:

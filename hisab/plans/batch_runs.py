@@ -1,4 +1,4 @@
-"""Batch runs that write ledger state: posting, nightly report refresh, incremental summary merge, file import.
+"""Batch runs that write ledger state: posting, nightly report refresh and incremental summary merge.
 
 Every run writes under a store root (a folder on shared storage).  Posted
 tables are appended by year and sorted by ledger; report tables are replaced whole
@@ -10,24 +10,23 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hisab.constants import KINDS
-from hisab.functions.dates import month_start, parse_entry_date
 from hisab.operators import (
     breakdowns,
     calendar,
     cashflow,
-    categories,
-    imports,
     investments,
     posting,
     wallets,
 )
+from hisab.plans.cashflow_jobs import post_flows
 from hisab.plans.concurrency import run_together
+from hisab.plans.ledger_store import append_entries, append_rejects, posted_path, quarantine_path, read_posted
 from hisab.session import run_folder
-from hisab.sources import csv_files, json_files, store
+from hisab.sources import store
 from hisab.sources.tables import ENTRY_TABLES, LedgerTables, open_tables
 
 POSTERS = {
@@ -38,36 +37,10 @@ POSTERS = {
 }
 
 
-def _posted_path(root: str, kind: str) -> str:
-    return f"{root.rstrip('/')}/posted/{kind}"
-
-
-def _quarantine_path(root: str, kind: str) -> str:
-    return f"{root.rstrip('/')}/quarantine/{kind}"
-
-
 def _with_year(kind: str, df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("entered_date")) if kind == "deposit" else df
 
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str],
-                cluster_by: list[str]) -> None:
-    """Append rows whose ``entry_id`` the table at ``path`` does not hold yet.
-
-    Files are partitioned by ``partition_by`` (year) and sorted by
-    ``cluster_by`` (ledger, entry order) inside: a few large files per
-    partition whose row-group statistics let a ledger filter skip the rest.
-    The rebalance lets adaptive execution size the write tasks, splitting a
-    very large ledger-year over several tasks.  The anti join includes the
-    partition columns, so only touched partitions are read.
-    """
-    if store.exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path).select(*partition_by, "entry_id")  # it may hold no file yet
-        df = df.join(stored, [*partition_by, "entry_id"], "left_anti")
-    (df.hint("rebalance", *partition_by, cluster_by[0]).sortWithinPartitions(*partition_by, *cluster_by)
-     .write.mode("append").partitionBy(*partition_by).parquet(path))
-
-
 def post_entry_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Post the four entry logs into the store and report accepted and rejected entries.
 
@@ -82,11 +55,10 @@ def post_entry_batches(spark: SparkSession, folder: str, root: str | None = None
     def post_kind(kind: str) -> None:
         entries = t.table(ENTRY_TABLES[kind])
         posted = _with_year(kind, POSTERS[kind](entries))
-        _append_new(spark, posted, _posted_path(root, kind), ["year"], ["ledger_id", "seq"])
+        append_entries(posted, posted_path(root, kind), f"{root.rstrip('/')}/id_filters/{kind}")
         rejects = posting.distinct_entries(
             entries.withColumn("reject_reason", posting.reject_reason(kind)).where(F.col("reject_reason").isNotNull()))
-        _append_new(spark, rejects.withColumn("year", F.year("entered_at")), _quarantine_path(root, kind),
-                    ["year"], ["ledger_id", "seq"])
+        append_rejects(rejects.withColumn("year", F.year("entered_at")), quarantine_path(root, kind))
 
     # The four logs are independent, so their jobs run side by side.
     run_together([lambda kind=kind: post_kind(kind) for kind in KINDS])
@@ -108,31 +80,16 @@ def batch_counts(checks: list[DataFrame]) -> DataFrame:
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
 
 
-def read_posted(spark: SparkSession, folder: str, root: str) -> posting.PostedLedgers:
-    """The posted tables of a store, as written by :func:`post_entry_batches` from the logs in ``folder``.
-
-    Schemas follow from the logs, so a kind without any posted row is an empty table.
-    """
-    t = open_tables(spark, folder)
-    like = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
-
-    def read(kind: str, rows: DataFrame) -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(_posted_path(root, kind))
-
-    return posting.PostedLedgers(income=read("income", like.income), expenses=read("expense", like.expenses),
-                                 investments=read("investment", like.investments), deposits=read("deposit", like.deposits))
-
-
 def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root: str) -> None:
     """Rebuild every report table from posted rows and publish each as a whole new version."""
     flows = cashflow.summary_flows(posted.income, posted.expenses, posted.investments)
-    summary = cashflow.monthly_summary(flows)
-    totals = cashflow.summary_totals(summary, settings)
-    report = cashflow.monthly_summary_report(summary, totals)
+    # One row per ledger and month, and one per ledger: several tables are built from each.
+    summary = cashflow.monthly_summary(flows).persist()
     wallet = wallets.wallet_balances(
-        wallets.wallet_flows(posted.income, posted.expenses, posted.investments, posted.deposits), settings)
+        wallets.wallet_flows(posted.income, posted.expenses, posted.investments, posted.deposits), settings).persist()
+    totals = cashflow.summary_totals(summary, settings)
     tables = {
-        "monthly_summary_report": report,
+        "monthly_summary_report": cashflow.monthly_summary_report(summary, totals),
         "total_balance": cashflow.total_balance(totals, settings),
         "wallet_balances": wallet,
         "bd_wallet_in_eur": wallets.bd_wallet_in_eur(wallet),
@@ -142,7 +99,11 @@ def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root
         "spending_share_report": breakdowns.spending_share_report(posted.expenses),
     }
     reports = f"{root.rstrip('/')}/reports"
-    run_together([lambda name=name, df=df: store.publish(df, reports, name) for name, df in tables.items()])
+    try:
+        run_together([lambda name=name, df=df: store.publish(df, reports, name) for name, df in tables.items()])
+    finally:
+        summary.unpersist()
+        wallet.unpersist()
 
 
 def nightly_ledger_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -163,7 +124,7 @@ def write_monthly_summary_report(spark: SparkSession, folder: str, root: str | N
     """Publish the monthly report, total balances and BD wallets in EUR; return the report."""
     t = open_tables(spark, folder)
     root = root or run_folder(spark, "summary-report")
-    p = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
+    p = post_flows(t)
     flows = cashflow.summary_flows(p.income, p.expenses, p.investments, year)
     # The summary has one row per ledger and month, so keeping it for the
     # three tables built from it costs little and saves two passes over the entries.
@@ -180,13 +141,13 @@ def write_monthly_summary_report(spark: SparkSession, folder: str, root: str | N
     return store.read_published(spark, root, "monthly_summary_report")
 
 
-def _entries_before(t: LedgerTables, cutoff: datetime, before: bool) -> posting.PostedLedgers:
-    def pick(df: DataFrame) -> DataFrame:
-        cond = F.col("entered_at") < F.lit(cutoff)
-        return df.where(cond if before else ~cond)
-
-    return posting.post_all(pick(t.income_entries), pick(t.expense_entries), pick(t.investment_entries),
-                            pick(t.deposit_entries))
+def post_summary_entries(t: LedgerTables, root: str, period: Column) -> DataFrame:
+    """Post the entries of a period into the store, with what the summary needs of them; return their flows."""
+    needed = {kind: ["entry_id", "seq", *columns] for kind, columns in cashflow.SUMMARY_INPUTS.items()}
+    posted = {kind: POSTERS[kind](t.table(ENTRY_TABLES[kind]).where(period), columns=columns) for kind, columns in needed.items()}
+    run_together([lambda kind=kind, df=df: append_entries(df, posted_path(root, kind), f"{root}/id_filters/{kind}")
+                  for kind, df in posted.items()])
+    return cashflow.summary_flows(posted["income"], posted["expense"], posted["investment"])
 
 
 def merge_summary_months(stored: DataFrame, all_flows: DataFrame, new_flows: DataFrame) -> DataFrame:
@@ -230,68 +191,30 @@ def incremental_monthly_summary_upsert(spark: SparkSession, folder: str,
     """Store the summary of entries posted before ``cutoff``, then merge in the later ones.
 
     Later entries (backdated ones included) touch some (ledger, month) keys;
-    only those keys are recomputed, from all entries, and only their month
-    partitions are rewritten.  A replay of a stored entry recomputes to the
-    same values.  Returns the final stored table.
+    only those keys are recomputed, from the posted rows of their years, and
+    only their month partitions are rewritten.  Returns the final stored table.
     """
     t = open_tables(spark, folder)
-    root = root or run_folder(spark, "summary-upsert")
-    path = f"{root.rstrip('/')}/monthly_summary"
-    when = datetime.fromisoformat(cutoff).astimezone(timezone.utc)
-    old = _entries_before(t, when, True)
-    store_monthly_summary(cashflow.summary_flows(old.income, old.expenses, old.investments), path)
-    new = _entries_before(t, when, False)
-    new_flows = cashflow.summary_flows(new.income, new.expenses, new.investments)
-    upsert_monthly_summary(spark, path, touched_flows(t, new_flows), new_flows, f"{root.rstrip('/')}/staged_months")
+    root = (root or run_folder(spark, "summary-upsert")).rstrip("/")
+    path = f"{root}/monthly_summary"
+    is_old = F.col("entered_at") < F.lit(datetime.fromisoformat(cutoff).astimezone(timezone.utc))
+    store_monthly_summary(post_summary_entries(t, root, is_old), path)
+    new_flows = post_summary_entries(t, root, ~is_old)
+    upsert_monthly_summary(spark, path, touched_flows(read_posted(spark, folder, root), new_flows), new_flows, f"{root}/staged_months")
     final = spark.read.schema(cashflow.monthly_summary(new_flows).schema).parquet(path)
     return final.select("ledger_id", "month", *cashflow.SUMMARY_MEASURES)
 
 
-def touched_flows(t: LedgerTables, new_flows: DataFrame) -> DataFrame:
-    """Summary flows of every entry, old or new, in the (ledger, month) keys that new flows touch.
+def touched_flows(posted: posting.PostedLedgers, new_flows: DataFrame) -> DataFrame:
+    """Summary flows of all posted rows in the (ledger, month) keys that new flows touch.
 
-    The raw logs are narrowed to those keys before posting, so only the
-    touched months are de-duplicated and summed again, not the whole history.
+    Posted tables have a folder per year, so only the touched years are read.
     """
-    touched = new_flows.select("ledger_id", F.col("month").alias("_month")).distinct()
-
-    def narrow(entries: DataFrame) -> DataFrame:
-        month = month_start(parse_entry_date(F.col("date")))
-        return entries.withColumn("_month", month).join(touched, ["ledger_id", "_month"], "left_semi").drop("_month")
-
-    cols = cashflow.SUMMARY_INPUTS
-    return cashflow.summary_flows(
-        posting.post_income(narrow(t.income_entries), columns=cols["income"]),
-        posting.post_expenses(narrow(t.expense_entries), columns=cols["expense"]),
-        posting.post_investments(narrow(t.investment_entries), columns=cols["investment"]))
-
-
-def import_ledger_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Import every ledger file: records appended after existing ones, trees merged, settings upserted.
+    touched = new_flows.select("ledger_id", "month").distinct()
+    years = [r.year for r in touched.select(F.year("month").alias("year")).distinct().collect()]
 
-    Unreadable JSON files and rejected CSV rows go to quarantine tables.
-    Returns the upserted settings.
-    """
-    t = open_tables(spark, folder)
-    root = root or run_folder(spark, "file-import")
-    docs = t.ledger_docs
-    parsed = json_files.parse_json_docs(docs)
-    csv_rows = csv_files.load_csv_ledger_files(docs)
-    settings = imports.merge_settings(t.ledger_settings, json_files.latest_balances(parsed))
-    trees = json_files.incoming_category_trees(parsed)
-    merged_trees = categories.merge_categories(t.category_nodes, categories.file_subtrees(trees))
-    store.publish(json_files.json_records(parsed), root, "imported_json_records")
-    incoming = store.read_published(spark, root, "imported_json_records")
-    store.publish(csv_rows.where(F.col("reject_reason").isNull()), root, "imported_csv_records")
-    store.publish(json_files.rejected_json_files(parsed), root, "quarantined_files")
-    store.publish(csv_rows.where(F.col("reject_reason").isNotNull()), root, "quarantined_csv_rows")
-    store.publish(imports.append_imported_expenses(posting.post_expenses(t.expense_entries), incoming),
-                  root, "expenses_with_imports")
-    store.publish(imports.append_imported_money(posting.post_income(t.income_entries), incoming, "income"),
-                  root, "income_with_imports")
-    store.publish(imports.append_imported_money(posting.post_investments(t.investment_entries), incoming, "investment"),
-                  root, "investments_with_imports")
-    store.publish(merged_trees, root, "category_nodes")
-    store.publish(settings, root, "ledger_settings")
-    return store.read_published(spark, root, "ledger_settings")
+    def narrow(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("year").isin(years))
 
+    flows = cashflow.summary_flows(narrow(posted.income), narrow(posted.expenses), narrow(posted.investments))
+    return flows.join(touched, ["ledger_id", "month"], "left_semi")

@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hisab.constants import AS_OF_YEAR, DEFAULT_RATE
 from hisab.operators import calendar, cashflow, investments, posting, wallets
-from hisab.sources.tables import open_tables
+from hisab.sources.tables import LedgerTables, open_tables
+
+
+def post_flows(t: LedgerTables) -> posting.PostedLedgers:
+    """The posted tables with only the columns that the monthly summary and the wallets read."""
+    def columns(kind: str) -> list[str]:
+        return list(dict.fromkeys(cashflow.SUMMARY_INPUTS.get(kind, []) + wallets.WALLET_INPUTS[kind]))
+
+    return posting.PostedLedgers(
+        income=posting.post_income(t.income_entries, columns=columns("income")),
+        expenses=posting.post_expenses(t.expense_entries, columns=columns("expense")),
+        investments=posting.post_investments(t.investment_entries, columns=columns("investment")),
+        deposits=posting.post_deposits(t.deposit_entries, columns=columns("deposit")))
 
 
 def _flows(spark: SparkSession, folder: str, year: int | None, default_rate: float = DEFAULT_RATE) -> DataFrame:
@@ -199,11 +211,12 @@ def with_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger: total balance, EUR and taka wallets, active months and open loans."""
     t = open_tables(spark, folder)
-    p = posting.post_all(t.income_entries, t.expense_entries, t.investment_entries, t.deposit_entries)
+    p = post_flows(t)
     summary = cashflow.monthly_summary(cashflow.summary_flows(p.income, p.expenses, p.investments))
     wallet = wallets.wallet_balances(wallets.wallet_flows(p.income, p.expenses, p.investments, p.deposits),
                                      t.ledger_settings)
-    return cashflow.ledger_overview(summary, t.ledger_settings, wallet, investments.loan_balances(p.investments))
+    loans = investments.loan_balances(posting.post_investments(t.investment_entries))
+    return cashflow.ledger_overview(summary, t.ledger_settings, wallet, loans)
 
 
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -54,19 +60,37 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _new_version() -> str:
+    return f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def _make_current(spark: SparkSession, root: str, name: str, version: str) -> None:
+    pointer = f"{root.rstrip('/')}/{name}/{POINTER}"
+    staging = f"{pointer}.{uuid.uuid4().hex[:8]}.tmp"
+    _write_text(spark, staging, version)
+    _replace_file(spark, staging, pointer)
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and make it current; return its folder."""
-    spark = df.sparkSession
-    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     folder = f"{root.rstrip('/')}/{name}/{version}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    pointer = f"{root.rstrip('/')}/{name}/{POINTER}"
-    staging = f"{pointer}.{uuid.uuid4().hex[:8]}.tmp"
-    _write_text(spark, staging, version)
-    _replace_file(spark, staging, pointer)
+    _make_current(df.sparkSession, root, name, version)
+    return folder
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, name: str) -> str:
+    """Write several tables as one new version of ``name``, which becomes current as a whole; return its folder."""
+    version = _new_version()
+    folder = f"{root.rstrip('/')}/{name}/{version}"
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/{table}")
+        spark = df.sparkSession
+    _make_current(spark, root, name, version)
     return folder
 
 

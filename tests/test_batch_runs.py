@@ -1,10 +1,18 @@
-"""Batch runs that write: posting, nightly refresh, incremental merge and file import."""
+"""Batch runs that write: posting, nightly refresh and incremental merge."""
 
 from __future__ import annotations
 
-from hisab.plans import batch_runs, cashflow_jobs, file_jobs
+import os
+from datetime import date, datetime, timezone
+
+from pyspark.sql import functions as F
+
+from hisab.operators import cashflow
+from hisab.plans import batch_runs, cashflow_jobs, ledger_store
 from hisab.plans import cashflow_sql as sql
+from hisab.plans.ledger_store import read_posted
 from hisab.sources import store
+from hisab.sources.tables import open_tables
 from tests.compare import assert_same_rows, duckdb_frame
 
 
@@ -44,43 +52,51 @@ def test_incremental_upsert_equals_full_summary(spark, odd_dir, scratch):
 
 
 def test_incremental_upsert_rewrites_only_touched_months(spark, odd_dir, scratch):
-    import os
-    from datetime import datetime, timezone
-
-    from hisab.operators import cashflow
-    from hisab.sources.tables import open_tables
-
-    t = open_tables(spark, odd_dir)
-    cutoff = datetime(2026, 7, 1, tzinfo=timezone.utc)
-    old = batch_runs._entries_before(t, cutoff, True)
-    new = batch_runs._entries_before(t, cutoff, False)
-    path = f"{scratch}/summary"
-    batch_runs.store_monthly_summary(cashflow.summary_flows(old.income, old.expenses, old.investments), path)
+    t, path = open_tables(spark, odd_dir), f"{scratch}/summary"
+    is_old = F.col("entered_at") < F.lit(datetime(2026, 7, 1, tzinfo=timezone.utc))
+    batch_runs.store_monthly_summary(batch_runs.post_summary_entries(t, scratch, is_old), path)
 
     def files():
         return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("month=")}
 
     before = files()
-    new_flows = cashflow.summary_flows(new.income, new.expenses, new.investments)
+    new_flows = batch_runs.post_summary_entries(t, scratch, ~is_old)
     touched = {f"month={r.month}" for r in new_flows.select("month").distinct().collect()}
-    all_flows = batch_runs.touched_flows(t, new_flows)
+    all_flows = batch_runs.touched_flows(read_posted(spark, odd_dir, scratch), new_flows)
     batch_runs.upsert_monthly_summary(spark, path, all_flows, new_flows, f"{scratch}/staged")
     after = files()
     assert touched and set(before) - touched
     for month, names in before.items():
-        if month not in touched:
-            assert after[month] == names
-        else:
-            assert after[month] != names
+        assert (after[month] == names) == (month not in touched)
     assert_same_rows(spark.read.parquet(path).select("ledger_id", "month", *cashflow.SUMMARY_MEASURES),
                      duckdb_frame(odd_dir, sql.MONTHLY_SUMMARY_SQL), ["ledger_id", "month"])
 
 
-def test_import_returns_upserted_settings(spark, odd_dir, scratch):
-    out = batch_runs.import_ledger_files(spark, odd_dir, scratch)
-    expected = file_jobs.merge_json_imports(spark, odd_dir).toPandas()
-    assert_same_rows(out.select(*expected.columns), expected, ["ledger_id"])
-    assert store.read_published(spark, scratch, "category_nodes").count() > 0
+def test_touched_months_read_only_their_years(spark, odd_dir, scratch):
+    batch_runs.post_summary_entries(open_tables(spark, odd_dir), scratch, F.lit(True))
+    posted = read_posted(spark, odd_dir, scratch)
+    may = spark.createDataFrame([(1, date(2023, 5, 1))], "ledger_id long, month date")
+    flows = batch_runs.touched_flows(posted, may)
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(year") == 3 and "2023" in plan and "_entries.parquet" not in plan
+
+
+def test_id_filters_spare_the_stored_rows(spark, scratch):
+    """Made-up entries: only ids that may be stored are looked up, and those of other years are not."""
+    rows = spark.range(20_000).select(F.col("id").alias("entry_id"), (F.col("id") % 7).alias("ledger_id"), F.col("id").alias("seq"),
+                                      (2020 + F.col("id") % 2).cast("int").alias("year"))
+    path, filters = f"{scratch}/posted", f"{scratch}/filters"
+    for batch in (rows.where("id < 9000"), rows.where("id < 9000"), rows.where("id between 8000 and 10000"), rows, rows):
+        ledger_store.append_entries(batch, path, filters)
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("entry_id").distinct().count() == 20_000
+    known = ledger_store.read_filters(spark, filters, [2020, 2021])
+    words = {r.year: r.words for r in known.select("year", "words").distinct().collect()}
+    ids = rows.select("entry_id", "year")
+    assert ledger_store.possibly_stored(ids, known, words).count() == 20_000
+    others = ids.withColumn("entry_id", F.col("entry_id") + 1_000_000)
+    assert ledger_store.possibly_stored(others, known, words).count() < 2_000
+    assert ledger_store.possibly_stored(others, known, {2020: words[2020]}).where("year = 2021").count() == 10_000
 
 
 def test_posting_counts_match_sql(spark, odd_dir, scratch):

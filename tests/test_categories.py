@@ -13,7 +13,8 @@ from hisab.functions import trees
 from hisab.operators import categories
 from hisab.plans import category_jobs as jobs
 from hisab.plans import category_sql as sql
-from hisab.plans import file_jobs
+from hisab.plans import category_updates, file_jobs
+from hisab.sources import json_files
 from hisab.sources.tables import open_tables
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -193,3 +194,25 @@ def test_merge_job_with_hand_made_files(spark, scratch):
         (7, "GER", "Fun"), (7, "GER", "Fun/Games"), (8, "BD", "Food"), (9, "GER", "New")]
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and plan.index("ArrowEvalPython") < plan.index("LeftSemi")  # parsed after the choice
+
+
+def test_stored_trees_take_each_event_once_and_in_order(spark, odd_dir, scratch):
+    """Any cutoff gives what a sequential replay of all edits and files gives; another run changes nothing."""
+    t = open_tables(spark, odd_dir)
+    found = {}
+    for row in t.category_nodes.collect():
+        trees.insert_path(found.setdefault((row.ledger_id, row.region), {}), row.path)
+    files = json_files.incoming_category_trees(json_files.parse_json_docs(t.ledger_docs)).collect()
+    events = [(r.received_at, 0, r.doc_id, r) for r in files] + [(r.edited_at, 1, r.edit_id, r) for r in t.category_edits.collect()]
+    for *_, is_edit, _, row in sorted(events, key=lambda e: e[:3]):
+        if is_edit:
+            trees.apply_edit(found.setdefault((row.ledger_id, row.region), {}), row.action, row.path, row.new_name, row.new_tree)
+            continue
+        for region, tops in json.loads(row.categories).items():
+            found.setdefault((row.ledger_id, region), {}).update(trees.tree_from_json(json.dumps(tops)) or {})
+    expected = sorted((*k, *p) for k, tree in found.items() for p in trees.tree_paths(tree))
+    for cutoff in ("2024-01-01T00:00:00+00:00", "2025-06-01T00:00:00+00:00"):
+        updated = category_updates.update_category_trees(spark, odd_dir, cutoff, f"{scratch}/{cutoff[:4]}")
+        assert sorted((r.ledger_id, r.region, *r.path) for r in updated.collect()) == expected
+    again = category_updates.apply_new_events(t.category_nodes, category_updates.tree_events(t.category_edits, t.ledger_docs), f"{scratch}/2024")
+    assert sorted((r.ledger_id, r.region, *r.path) for r in again.collect()) == expected

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hisab.operators import breakdowns
-from hisab.plans import batch_runs, cashflow_jobs, category_jobs, file_jobs, report_jobs
+from hisab.operators import breakdowns, posting
+from hisab.plans import batch_runs, cashflow_jobs, category_jobs, file_jobs, report_jobs, stored_tables
+from hisab.sources import store
+from hisab.sources.tables import open_tables
 
 JOBS = [
     cashflow_jobs.monthly_summary, cashflow_jobs.summary_totals, cashflow_jobs.wallet_balances,
@@ -65,3 +67,12 @@ def test_share_levels_of_a_small_ledger(spark):
         found = {r.key: r.share_pct for r in breakdowns.expense_share(expenses, level).collect()}
         assert found.keys() == shares.keys()
         assert all(abs(found[k] - shares[k]) < 0.01 for k in shares)
+
+
+def test_stored_drilldown_reads_the_expense_log_once(spark, odd_dir, scratch):
+    """All levels come from the monthly sums; their own plan reads no entries."""
+    report = breakdowns.drilldown_levels(breakdowns.monthly_spending(posting.post_expenses(open_tables(spark, odd_dir).expense_entries)))
+    stored_tables.store_expense_drilldown(spark, odd_dir, scratch)
+    spending = store.read_published(spark, scratch, "monthly_spending")
+    levels = breakdowns.drilldown_levels(spending)
+    assert not any("expense_entries" in f for f in levels.inputFiles()) and levels.count() == report.count()

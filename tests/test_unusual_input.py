@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from hisab.operators.investments import investment_pivot
 from hisab.plans import batch_runs
-from hisab.sources.csv_files import tokenize_csv_text
+from hisab.sources.csv_files import read_records
 from hisab.sources.json_files import latest_balances, parse_json_docs
 from hisab.streaming import ledger_streams
 
@@ -12,7 +12,7 @@ TABLES = ["income_entries", "expense_entries", "investment_entries", "deposit_en
 
 
 def test_fields_may_have_any_length():
-    records = tokenize_csv_text("h\n" + "Income,2024-01-01," + "x" * 200_000 + "\nIncome,2024-01-02,y\n")
+    records = list(read_records("h\n" + "Income,2024-01-01," + "x" * 200_000 + "\nIncome,2024-01-02,y\n"))
     assert [len(fields[2]) for _, fields in records] == [200_000, 1]
 
 
