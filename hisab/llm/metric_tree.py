@@ -131,9 +131,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     are ignored.  Only vectors of the query's length compete, and never the row
     with the query's own id.  Of equal scores the smaller ``vec_id`` comes
     first; with fewer than ``k`` candidates all are returned; a null vector
-    takes no part, and empty tables give an empty result.
+    takes no part, and empty tables give an empty result.  A query id is
+    searched once, however many rows have it.
     """
     ship_to_workers(vectors.sparkSession)
+    queries = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
     blocks, query_blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:

@@ -14,12 +14,14 @@ secrets have no numbered format; keyed hashes of the same look replace them.
 | other telephone number with + | separators, country code |
 | social security number | dashes; the result is a valid number |
 | IPv4 address | its form |
-| date (2024-05-31, 31.05.2024, 31/05/2024, 05/31/2024) | its form; a real day from 1800 to 2199 |
-| e-mail address, hexadecimal secret of 32 to 64 digits | its form |
+| international bank account number | country, letters, blanks; the check digits are right again |
+| date (2024-05-31, 2024/05/31, 31.05.2024, 1.5.2024, 31/05/2024, 05/31/2024) | its form; a real day from 1800 to 2199 |
+| e-mail address, hexadecimal secret of 32 to 64 digits, access key | its form |
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,20 +31,24 @@ from hisab.sources.tables import read_table
 
 ROUNDS = 8
 KEY_SETTING = "spark.hisab.pseudonym.key"
+GROUPS_AT_ONCE = 256
+FOUND, NEW = "hisab personal data", "hisab pseudonyms"  # names of columns on the way
 FIRST_DAY, DAYS = "1800-01-01", (365, 400)
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/)\d{4})(?!-|(?![Tt]\d\d)\w)"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+PREFIX = r"AKIA|gh[pousr]_"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![0-9A-Za-z])"
+DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?\.\d\d?\.\d{4}|\d\d/\d\d/\d{4})(?![/-]|(?![Tt]\d\d)\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
+ADDRESS = r"(?<![\w.])(?<![Vv]ersion )\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 PHONE = (r"(?<![\w.-])(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|[2-9]\d\d[2-9]\d{6}(?!\.\d))(?![\w-])")
 ABROAD = r"(?<![\w.+-])\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\w)"
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # All digit groups in a row, up to one where another kind begins; the cards are looked for among them.
 CARD = (r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)(?:(?:-| (?!" + "|".join((r"[A-Za-z0-9._%+-]{1,64}+@", DATE, SOCIAL, ADDRESS, PHONE))
         + r"))\d++(?!\w))*+")
-PERSONAL = "|".join((EMAIL, SECRET, DATE, SOCIAL, ADDRESS, PHONE, ABROAD, CARD))
+PERSONAL = "|".join((EMAIL, ACCOUNT, SECRET, DATE, SOCIAL, ADDRESS, PHONE, ABROAD, CARD))
 
 
 def number(text: Column) -> Column:
@@ -119,14 +125,17 @@ def cards_pseudonym(value: Column, key: str) -> Column:
     If the groups are not one card as a whole, a card is a run of whole groups.
     Where valid runs overlap, those of 16 or 15 digits go first.
     """
-    def run_at(groups: Column, i: Column) -> Column:
+    def run_at(plain: Column, i: Column) -> Column:
+        """The best run of digit groups from the ``i``-th one on that is a card."""
         def ranked(n: Column) -> Column:
-            digits = F.regexp_replace(F.concat_ws("", F.slice(groups, i + 1, n)), "[^0-9]", "")
+            digits = F.concat_ws("", F.slice(plain, i + 1, n))
             size = F.length(digits)
-            valid = size.between(13, 19) & digits.rlike("^[2-6]") & (luhn_digit(F.substr(digits, F.lit(1), size - 1)) == number(F.right(digits, F.lit(1))))
-            return F.when(valid, F.struct(F.when(n == F.size(groups), 0).when(size.isin(15, 16), 1).otherwise(2).alias("rank"), (-n).alias("n")))
+            valid = size.between(13, 19) & (luhn_digit(F.substr(digits, F.lit(1), size - 1)) == number(F.right(digits, F.lit(1))))
+            return F.when(valid, F.struct(F.when(n == F.size(plain), 0).when(size.isin(15, 16), 1).otherwise(2).alias("rank"), (-n).alias("n")))
 
-        return F.array_min(F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i)), ranked))
+        first = F.get(plain, i)
+        most = F.least(F.lit(19), F.size(plain) - i)
+        return F.when((first >= "2") & (first < "7"), F.array_min(F.transform(F.sequence(F.lit(1), most), ranked)))
 
     def replaced(both: Column) -> Column:
         groups, runs = both["groups"], both["runs"]
@@ -141,11 +150,18 @@ def cards_pseudonym(value: Column, key: str) -> Column:
                                           (i + n).alias("next")))
                     .otherwise(F.struct(F.concat(state["out"], F.get(groups, i)).alias("out"), state["next"].alias("next"))))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), F.struct(F.lit("").alias("out"), F.lit(0).alias("next")),
-                           step, lambda state: state["out"])
+        def block(state: Column, first: Column) -> Column:
+            """Each step copies what it adds to, so a long row of numbers is written block by block."""
+            last = F.least(first + GROUPS_AT_ONCE, F.size(groups)) - 1
+            return F.aggregate(F.sequence(first, last), F.struct(F.lit("").alias("out"), state["next"].alias("next")), step,
+                               lambda own: F.struct(F.concat(state["out"], own["out"]).alias("out"), own["next"].alias("next")))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1, F.lit(GROUPS_AT_ONCE)),
+                           F.struct(F.lit("").alias("out"), F.lit(0).alias("next")), block, lambda state: state["out"])
 
     return with_value(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)), lambda groups: with_value(
-        F.struct(groups.alias("groups"), F.transform(groups, lambda _, i: run_at(groups, i)).alias("runs")), replaced))
+        F.struct(groups.alias("groups"), with_value(
+            F.transform(groups, lambda g: F.ltrim(g, F.lit(" -"))), lambda plain: F.transform(plain, lambda _, i: run_at(plain, i))).alias("runs")), replaced))
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
@@ -173,6 +189,29 @@ def abroad_pseudonym(value: Column, key: str) -> Column:
     return refill(value, new)
 
 
+def remainder_97(text: Column) -> Column:
+    """An account number's letters count as 10 to 35; the number that results, modulo 97."""
+    def add(rest: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), rest * 10 + number(char)).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+
+
+def account_pseudonym(value: Column, key: str) -> Column:
+    """The digits after the check digits are permuted in two halves; a number with wrong check digits stays as it is."""
+    compact = F.replace(value, F.lit(" "), F.lit(""))
+    country, own = F.substring(compact, 1, 2), F.substring(compact, 5, 40)
+    digits = F.regexp_replace(own, "[^0-9]", "")
+    left = F.floor(F.length(digits) / 2).cast("int")
+    right = F.length(digits) - left
+    filled = lambda half, n: F.right(F.concat(F.lit("0" * 16), half.cast("string")), n)
+    permuted = permute(F.coalesce(number(F.left(digits, left)), F.lit(0)), F.coalesce(number(F.right(digits, right)), F.lit(0)),
+                       (F.pow(F.lit(10), left).cast("long"), F.pow(F.lit(10), right).cast("long")), key, "account")
+    new = with_value(with_value(permuted, lambda p: F.concat(filled(p["l"], left), filled(p["r"], right))), lambda n: refill(
+        value, F.concat(F.lpad((98 - remainder_97(F.concat(refill(own, n), country, F.lit("00")))).cast("string"), 2, "0"), n)))
+    return F.when(remainder_97(F.concat(own, F.substring(compact, 1, 4))) == 1, new).otherwise(value)
+
+
 def address_pseudonym(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), number)
     new = with_value(permute(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65_536, 65_536), key, "ip"),
@@ -215,7 +254,8 @@ def date_pseudonym(value: Column, key: str) -> Column:
             new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), new, lambda n, _: F.when(F.day(day_after(n)) > 12, n).otherwise(turned(n)))
         return F.when(since.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(day_after(new), pattern)).otherwise(value)
 
-    return (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
+    return (F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.rlike("^[0-9]{4}/"), moved("yyyy/MM/dd"))
+            .when(value.rlike(r"^\d\d\.\d\d\."), moved("dd.MM.yyyy")).when(value.contains("."), moved("d.M.yyyy"))
             .when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), moved("dd/MM/yyyy")).otherwise(moved("MM/dd/yyyy", month_first=True)))
 
 
@@ -225,7 +265,8 @@ def email_pseudonym(value: Column, key: str) -> Column:
 
 
 def secret_pseudonym(value: Column, key: str) -> Column:
-    new = with_value(keyed_hash(key, F.lit("secret"), F.lower(value)), lambda h: F.substr(h, F.lit(1), F.length(value)))
+    prefix = F.regexp_extract(value, f"^(?:{PREFIX})?", 0)
+    new = with_value(keyed_hash(key, F.lit("secret"), F.lower(value)), lambda h: F.concat(prefix, F.substr(h, F.lit(1), F.length(value) - F.length(prefix))))
     return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
 
 
@@ -234,6 +275,7 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), email_pseudonym(value, key))
             .when(whole(SECRET), secret_pseudonym(value, key))
+            .when(value.rlike("^[A-Z]"), account_pseudonym(value, key))
             .when(whole(DATE), date_pseudonym(value, key))
             .when(whole(SOCIAL), social_pseudonym(value, key))
             .when(whole(ADDRESS), address_pseudonym(value, key))
@@ -250,21 +292,26 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     empty table stays empty.
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
-    found = documents.select(*columns, F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("_found"))
-    named = found.withColumn("_new", F.transform("_found", lambda m: pseudonym(m, key)))
-    n = F.coalesce(F.size(F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"])), F.lit(0))
+    found = documents.select(*columns, F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias(FOUND))
+    named = found.withColumn(NEW, F.transform(FOUND, lambda m: pseudonym(m, key)))
+    n = F.coalesce(F.size(F.filter(F.arrays_zip(FOUND, NEW), lambda p: p[FOUND] != p[NEW])), F.lit(0))
     new = F.concat_ws("", F.flatten(F.zip_with(
-        F.split("text", PERSONAL, -1), "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
-    text = F.when(F.size("_found") > 0, new).otherwise(F.col("text"))
+        F.split("text", PERSONAL, -1), NEW, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+    text = F.when(F.size(FOUND) > 0, new).otherwise(F.col("text"))
     return named.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns],
                         F.greatest(n, F.lit(0)).alias("n_replaced"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced.
+def session_key(spark: SparkSession) -> str:
+    """The key of the session's ``spark.hisab.pseudonym.key``.
 
-    The key is read from the session's ``spark.hisab.pseudonym.key``; without
-    it an open default serves for trials only.
+    Without the setting it is a new random key, which links equal values within
+    one run only and which nobody can use afterwards.
     """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, by the session's key."""
     documents = read_table(spark, folder, "documents")
-    return pseudonymise(documents.select("doc_id", "text"), spark.conf.get(KEY_SETTING, "trial"))
+    return pseudonymise(documents.select("doc_id", "text"), session_key(spark))

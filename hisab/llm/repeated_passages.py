@@ -170,13 +170,15 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
 
 def compressed(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the UTF-8 bytes of ``text``, packed for the way through a shuffle."""
+    """The rows with the UTF-8 bytes of ``text`` in ``data``, packed for the way through a shuffle; other columns are numbers."""
+    ids = [c for c in documents.columns if c != "text"]
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "data": [squeeze(t.encode()) for t in batch["text"]]})
+            yield batch[ids].assign(data=[squeeze(t.encode()) for t in batch["text"]])
 
-    return documents.mapInPandas(pack, "doc_id long, data binary")
+    return documents.mapInPandas(pack, ", ".join([*(f"{c} long" for c in ids), "data binary"]))
 
 
 def kept_parts(raw: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[list[bytes], int]:
@@ -195,11 +197,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     A byte is removed if a 200-byte string that covers it also starts anywhere
     else in the corpus, in the same text or another.  A null text counts as
     empty; repeated rows repeat each other's text, so that it is removed from
-    both if it has 200 bytes; an empty table gives an empty result.
+    both if it has 200 bytes; different texts may share an id; an empty table
+    gives an empty result.
     """
     ship_to_workers(documents.sparkSession)
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    rows = compressed(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).join(spans, "doc_id", "left")
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_id", F.xxhash64("doc_id", "text"))
+    spans = repeated_spans(rows.select(F.col("row_id").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row_id")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("spans"))
+    rows = compressed(rows).join(spans, "row_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress

@@ -50,3 +50,9 @@ def test_embeddings_table(spark, small_dir):
     for i in np.flatnonzero(ids % 50 == 0):
         rows = found[found.query_id == ids[i]]
         assert [*zip(rows.score, rows.vec_id, strict=True)] == brute(ids, vectors, ids[i], vectors[i], 5)
+
+
+def test_repeated_queries_are_searched_once(spark):
+    rows = spark.createDataFrame([(i // 2, [i // 2, 1]) for i in range(40)], "vec_id long, v array<long>")
+    found = top_inner_products(rows.dropDuplicates(), rows.filter("vec_id = 4"), 5).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [19, 18, 17, 16, 15]

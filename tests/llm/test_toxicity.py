@@ -1,10 +1,12 @@
 """The toxicity model on made-up sentences: insults are invented words that stand only in toxic texts."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hisab.llm.toxicity import held_out, kernel_sums, plain, score_toxicity, text_features, train, unit_rows, words_of
+from hisab.llm.toxicity import DECAY, POWER, Landmarks, held_out, parts_of, score_toxicity, train, words_of
 
 INSULTS = ["grumplix", "snorvak", "bludgit", "twerpok"]
 
@@ -27,19 +29,27 @@ def model(spark):
 
 def test_held_out_texts_and_disguised_insults(model):
     texts, labels = zip(*sentences(200, 1), strict=True)
-    found = model.probabilities(text_features(list(texts), model, {})) >= 0.3
+    found = model.probabilities(model.decide(list(texts), {})) >= 0.3
     assert (found == np.array(labels, bool)).mean() > 0.95
-    decisions = model.decide(["snorvak", "snor-vak", "snoorvak", "SNORVAK!".lower(), "mantel"])
+    decisions = model.decide(["snorvak", "snor-vak", "snoorvak", "SNORVAK!", "mantel"], {})
     assert decisions[:4].min() > decisions[4] and "snorvak" in words_of("you s n o r v a k there")
 
 
-def test_folded_table_equals_the_sum_of_kernels():
-    words, landmarks = ["^clown$", "^cl0own$", "^a$"], ["^clowns$", "^mat$"]
-    one, other = unit_rows(words), unit_rows(landmarks)
-    folded = kernel_sums(words, (other @ np.array([2.0, -1.0])).astype("f4"))
-    # Triples that a word repeats count apart in its length.
-    assert np.allclose(folded, one.T @ other @ np.array([2.0, -1.0]), atol=0.15)
-    assert plain("i.d-i*ot") == "^idiot$"
+def plain_kernel(one: str, other: str) -> float:
+    """The kernel by listing every triple of letters that spans at most six places."""
+    def triples(word):
+        return [("".join(word[i] for i in at), DECAY ** (at[2] - at[0] + 1)) for at in combinations(range(len(word)), 3) if at[2] - at[0] <= 5]
+
+    a, b = triples(one), triples(other)
+    length = lambda found: sum(w * w for _, w in found) ** 0.5
+    return (sum(v * w for s, v in a for t, w in b if s == t) / (length(a) * length(b))) ** POWER
+
+
+def test_kernel_equals_listing_all_subsequences():
+    words, landmarks = ["^clown$", "^cl0own$", "^banana$", "^ab$"], ["^clowns$", "^mat$", "^ananas$"]
+    found = Landmarks.of(landmarks).kernels(words)
+    assert np.allclose(found, [[plain_kernel(w, m) for m in landmarks] for w in words], atol=1e-5)
+    assert "idiot" in words_of("You i.d-i*ot!") and parts_of("x" * 60) == ["^" + "x" * 23, "x" * 24, "x" * 13 + "$"]
 
 
 def test_odd_rows(make_documents, model):
