@@ -13,7 +13,7 @@ from hisab.llm.graphs import in_written_order, written
 from hisab.llm.mixing import mix_sources
 from hisab.llm.ngram_join import link_similar
 from hisab.llm.packing import pack_documents
-from hisab.llm.pseudonyms import KEY_SETTING, pseudonymise
+from hisab.llm.pseudonyms import pseudonymise, session_key
 from hisab.llm.token_counts import tokenizer_file
 from hisab.llm.toxicity import THRESHOLD, score_toxicity, train_on_labels
 from hisab.sources.tables import read_table
@@ -34,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal data, and the new text's length."""
-    changed = pseudonymise(docs, spark.conf.get(KEY_SETTING, "trial"))
+    changed = pseudonymise(docs, session_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
