@@ -19,7 +19,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -216,8 +218,11 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
         def to_space(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in text_batches(batches):
-                sums = [sums_per_word(sorted(words_of(t), key=lambda w: (len(w), w)), landmarks).sum(axis=0) for t in part["text"]]
-                yield pd.DataFrame({"toxic": part["toxic"], "space": [x.astype("f4").tobytes() for x in sums]})
+                split = [words_of(t) for t in part["text"]]
+                every = sorted(set().union(*split), key=lambda w: (len(w), w))
+                place, sums = {w: i for i, w in enumerate(every)}, sums_per_word(every, landmarks)
+                texts = [sums[sorted(map(place.__getitem__, words))].sum(axis=0) for words in split]
+                yield pd.DataFrame({"toxic": part["toxic"], "space": [x.astype("f4").tobytes() for x in texts]})
 
         seen = rows.mapInPandas(to_space, "toxic int, space binary").toPandas()
         toxic = seen["toxic"].to_numpy(float)
@@ -232,13 +237,21 @@ def train(labelled: DataFrame) -> ToxicityModel:
         rows.unpersist()
 
 
+@lru_cache(maxsize=1)
+def known_words(name: str) -> dict[str, float]:
+    """Decisions for words that all tasks of one scoring share within a Python worker."""
+    return {}
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; a null text counts as empty, repeated rows are scored each."""
     ship_to_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # its size is fixed by LANDMARKS and WINDOW
 
+    name = uuid4().hex
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, float] = {}
+        known = known_words(name)
         for part in text_batches(batches):
             decisions = shared.value.decide(part["text"].tolist(), known)
             yield pd.DataFrame({"doc_id": part["doc_id"], "score": shared.value.probabilities(decisions)})
