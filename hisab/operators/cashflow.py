@@ -31,26 +31,26 @@ def _year_filter(df: DataFrame, year: int | None) -> DataFrame:
 
 
 def summary_flows(income: DataFrame, expenses: DataFrame, investments: DataFrame,
-                  year: int | None = None) -> DataFrame:
+                  year: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Posted rows that count towards the monthly summary, one measure per row.
 
     Columns: ledger_id, month, and the five measures; a measure is null on a
     row of another kind, so ``sum`` tells "no row" (null) from "sums to 0".
     Expenses count only in regions exactly GER or BD, investment rows only
-    with type exactly Investment or Return.
+    with type exactly Investment or Return.  ``keep`` names more columns to keep.
     """
     null = F.lit(None).cast("double")
     inc = _year_filter(income, year).select(
-        "ledger_id", month_start("date").alias("month"),
+        *keep, "ledger_id", month_start("date").alias("month"),
         F.col("amount").alias("income"), null.alias("ger_exp"), null.alias("bd_exp_tk"),
         null.alias("investments"), null.alias("returns"))
     exp = _year_filter(expenses, year).where(F.col("region").isin(GER, BD)).select(
-        "ledger_id", month_start("date").alias("month"), null.alias("income"),
+        *keep, "ledger_id", month_start("date").alias("month"), null.alias("income"),
         F.when(F.col("region") == GER, F.col("amount_eur")).alias("ger_exp"),
         F.when(F.col("region") == BD, F.col("amount_local")).alias("bd_exp_tk"),
         null.alias("investments"), null.alias("returns"))
     inv = _year_filter(investments, year).where(F.col("type").isin(INVESTMENT, RETURN)).select(
-        "ledger_id", month_start("date").alias("month"), null.alias("income"),
+        *keep, "ledger_id", month_start("date").alias("month"), null.alias("income"),
         null.alias("ger_exp"), null.alias("bd_exp_tk"),
         F.when(F.col("type") == INVESTMENT, F.col("amount")).alias("investments"),
         F.when(F.col("type") == RETURN, F.col("amount")).alias("returns"))

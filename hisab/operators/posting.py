@@ -29,6 +29,8 @@ MISSING_DATE = "missing_date"
 BAD_DATE = "bad_date"
 MISSING_CATEGORY = "missing_category"
 
+KNOWN_FROM = "known_from"  # the UTC day on which an entry was posted; a posted column only if asked for
+
 # The amount column of each entry kind.
 AMOUNT_COLUMN = {
     "income": "amount",
@@ -114,7 +116,7 @@ def _post(entries: DataFrame, kind: str, outputs: dict[str, tuple[list[str], Col
     the requested outputs are kept before de-duplication, so a report that
     needs three columns does not shuffle the rest.
     """
-    names = list(outputs) if columns is None else list(columns)
+    names = [n for n in outputs if n != KNOWN_FROM] if columns is None else list(columns)
     unknown = [n for n in names if n not in outputs]
     if unknown:
         raise ValueError(f"no posted {kind} column {unknown}; choose from {list(outputs)}")
@@ -127,7 +129,7 @@ def _post(entries: DataFrame, kind: str, outputs: dict[str, tuple[list[str], Col
 
 def _date_outputs() -> dict[str, tuple[list[str], Column]]:
     parsed = parse_entry_date(F.col("date"))
-    return {"date": (["date"], parsed), "year": (["date"], F.year(parsed))}
+    return {"date": (["date"], parsed), "year": (["date"], F.year(parsed)), KNOWN_FROM: (["entered_at"], utc_date(F.col("entered_at")))}
 
 
 def _same(*names: str) -> dict[str, tuple[list[str], Column]]:

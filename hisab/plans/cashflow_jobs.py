@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hisab.constants import AS_OF_YEAR, DEFAULT_RATE
-from hisab.operators import calendar, cashflow, investments, posting, wallets
+from hisab.operators import calendar, cashflow, histories, investments, posting, wallets
 from hisab.sources.tables import LedgerTables, open_tables
 
 
@@ -222,3 +222,18 @@ def ledger_overview(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger and year with summary activity: months, yearly sums and the average monthly balance."""
     return cashflow.yearly_summary(monthly_summary(spark, folder))
+
+
+def monthly_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that the monthly summary has had, as entries became known, with the days on which it held."""
+    t, cols = open_tables(spark, folder), cashflow.SUMMARY_INPUTS
+    known = (posting.KNOWN_FROM,)
+    return histories.monthly_summary_history(cashflow.summary_flows(
+        posting.post_income(t.income_entries, columns=[*cols["income"], *known]),
+        posting.post_expenses(t.expense_entries, columns=[*cols["expense"], *known]),
+        posting.post_investments(t.investment_entries, columns=[*cols["investment"], *known]), keep=known))
+
+
+def unify_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted expenses with one spelling per ledger for alike category names, and exact region names."""
+    return histories.unify_spellings(posting.post_expenses(open_tables(spark, folder).expense_entries))
