@@ -13,7 +13,3 @@ def _col(c: Column | str) -> Column:
 def strip_outer_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks (``trim`` only removes spaces)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
-def blank_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(""))

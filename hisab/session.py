@@ -68,14 +68,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hisab/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared target; return it."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
-    return sc.getCheckpointDir()
-
-
 _SHIPPED_APPS: set[str] = set()
 
 
