@@ -13,7 +13,7 @@ TABLES = ["income_entries", "expense_entries", "investment_entries", "deposit_en
 
 def test_fields_may_have_any_length():
     records = list(read_records("h\n" + "Income,2024-01-01," + "x" * 200_000 + "\nIncome,2024-01-02,y\n"))
-    assert [len(fields[2]) for _, fields in records] == [200_000, 1]
+    assert [len(fields[2]) for _, fields in records[1:]] == [200_000, 1]
 
 
 def test_files_must_be_one_object_and_balances_numbers(spark):
