@@ -4,22 +4,27 @@
    one with the lowest hash.  Equal 200-byte strings have equal anchors, at the
    same place within them.
 2. Around each anchor that occurs more than once, the text is cut out as far as
-   a 200-byte string with that anchor can reach.  These cuttings are aligned at
-   their anchors and dealt by the anchor's hash.
+   a 200-byte string with that anchor can reach.  Of equal cuttings two are
+   enough to find what repeats in all of them.  These cuttings are aligned at
+   their anchors and dealt by the anchor's hash.  If an anchor has many
+   different ones, such as a line that thousands of texts share, they are dealt
+   by the 84 bytes before the anchor and again by the 84 bytes after it: a
+   common 200-byte string holds one or the other.
 3. A task orders the suffixes of all its cuttings at once.  It goes from the
    last column to the first and inserts one symbol per cutting each round: a
    stable sort of the symbols updates the order of the suffixes (the
    Burrows-Wheeler order of the collection), and minima over the old common
    prefixes give the new ones.  Columns lie in a temporary file and are read
-   one at a time, so memory holds a few numbers for each cutting.
+   one at a time, so memory holds a few numbers for each cutting.  The result
+   goes back to all places with an equal cutting.
 4. A suffix that shares 200 bytes with a neighbour starts a repeated string.
    The bytes that such strings cover are removed from the texts.
 """
 
 from __future__ import annotations
 
-
 from collections.abc import Iterator
+from hashlib import blake2b
 from tempfile import TemporaryFile
 
 import numpy as np
@@ -37,11 +42,15 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
 REACH = PASSAGE_BYTES - ANCHOR_BYTES  # bytes of a passage before or after its anchor, at most
 WIDTH = REACH + PASSAGE_BYTES
+SIDE = REACH // 2  # a passage holds as much before its anchor, or as much after it
 CUTTINGS_PER_TASK = 50_000
+CUTTINGS_PER_ANCHOR = 1_000  # beyond that they are dealt by their sides
 ROWS_AT_ONCE = 10_000
 BEFORE_TEXT, AFTER_TEXT = 255, 254  # bytes that UTF-8 never uses
 SEGMENT = 1 << 20
 
+_COLUMNS = np.random.default_rng(23).integers(1 << 63, size=WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of a text's bytes."""
@@ -77,6 +86,21 @@ def cutting(raw: np.ndarray, place: int) -> bytes:
     return (bytes([BEFORE_TEXT]) * before + inside).ljust(WIDTH, bytes([AFTER_TEXT]))
 
 
+def cutting_hashes(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One hash for each place's cutting."""
+    ends = np.full(REACH, BEFORE_TEXT, np.uint8), np.full(PASSAGE_BYTES, AFTER_TEXT, np.uint8)
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((ends[0], raw, ends[1])), WIDTH)
+    parts = [(windows[places[at:at + 4096]] * _COLUMNS).sum(axis=1, dtype=np.uint64) for at in range(0, len(places), 4096)]
+    return scramble(np.concatenate([np.zeros(0, np.uint64), *parts]))
+
+
+def sides(piece: bytes) -> list[int]:
+    """Hashes of a cutting's anchor with the bytes before it and with those after it, where the text reaches so far."""
+    before, after = piece[REACH - SIDE:REACH + ANCHOR_BYTES], piece[REACH:REACH + ANCHOR_BYTES + SIDE]
+    whole = [x for x, filler in ((before, BEFORE_TEXT), (after, AFTER_TEXT)) if filler not in x]
+    return [int.from_bytes(blake2b(x, digest_size=8).digest(), "little", signed=True) for x in whole]
+
+
 class Columns:
     """Equally long strings, written in blocks to a temporary file and read back column by column."""
 
@@ -130,43 +154,59 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchors(np.frombuffer(text.encode(), dtype=np.uint8)) for text in batch["text"]]
+            found = []
+            for text in batch["text"]:
+                raw = np.frombuffer(text.encode(), dtype=np.uint8)
+                places, hashes = anchors(raw)
+                found.append((places, hashes, cutting_hashes(raw, places)))
             if found:
-                places, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-                owners = np.repeat(batch["doc_id"].to_numpy(), [len(p) for p, _ in found])
-                yield pd.DataFrame({"anchor": hashes.view(np.int64), "doc_id": owners, "place": places})
+                places, hashes, same = (np.concatenate(x) for x in zip(*found, strict=True))
+                owners = np.repeat(batch["doc_id"].to_numpy(), [len(p) for p, *_ in found])
+                yield pd.DataFrame({"anchor": hashes.view(np.int64), "same": same.view(np.int64), "doc_id": owners, "place": places})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack, names, rows = zstandard.ZstdDecompressor().decompress, ["anchor", "doc_id", "place", "bytes"], []
+        unpack, names, rows = zstandard.ZstdDecompressor().decompress, ["key", "anchor", "same", "copy", "bytes"], []
         for batch in batches:
-            for doc_id, data, found in zip(batch["doc_id"], batch["data"], batch["found"], strict=True):
+            for data, found in zip(batch["data"], batch["found"], strict=True):
                 raw = np.frombuffer(unpack(data), dtype=np.uint8)
-                rows += [(a["anchor"], doc_id, a["place"], cutting(raw, a["place"])) for a in found]
+                for a in found:
+                    piece = cutting(raw, a["place"])
+                    for key in sides(piece) if a["many"] else [a["anchor"]]:
+                        rows += [(key, a["anchor"], a["same"], copy, piece) for copy in range(a["copies"])]
                 if len(rows) > ROWS_AT_ONCE:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
         yield pd.DataFrame(rows, columns=names)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns, rows = Columns(), []
+        columns, rows, seen = Columns(), [], set()
         for batch in batches:
+            names = list(zip(batch["anchor"], batch["same"], batch["copy"], strict=True))
+            # Both sides of a cutting may come here; it must not meet itself.
+            batch = batch[[not (name in seen or seen.add(name)) for name in names]]
             if len(batch):
                 columns.add(batch["bytes"].tolist())
-                rows.append(batch[["doc_id", "place"]])
+                rows.append(batch[["anchor", "same"]])
         if rows:
             first, last = repeated_starts(columns)
-            found, hit = pd.concat(rows, ignore_index=True), first >= 0
-            origin = found["place"].to_numpy()[hit] - REACH
-            yield pd.DataFrame({"doc_id": found["doc_id"].to_numpy()[hit], "start": origin + first[hit],
-                                "stop": origin + last[hit] + PASSAGE_BYTES})
+            yield pd.concat(rows, ignore_index=True).assign(first=first, last=last)[first >= 0]
 
-    every = packed.mapInPandas(find, "anchor long, doc_id long, place long")
+    every = packed.mapInPandas(find, "anchor long, same long, doc_id long, place long")
     repeated = every.groupBy("anchor").count().filter("count > 1").select("anchor")
-    places = written(every.join(repeated, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "place")).alias("found"), F.count(F.lit(1)).alias("n")), "repeated-passages")
-    cuttings = compressed(packed).join(places, "doc_id").mapInPandas(cut, "anchor long, doc_id long, place long, bytes binary")
-    tasks = int(places.agg(F.sum("n")).first()[0] or 0) // CUTTINGS_PER_TASK + 1
-    return cuttings.repartition(max(tasks, 6), "anchor").mapInPandas(search, "doc_id long, start long, stop long")
+    places = written(every.join(repeated, "anchor"), "repeated-passages")
+    kinds = places.groupBy("anchor", "same").agg(
+        F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
+    sizes = kinds.groupBy("anchor").agg((F.sum("copies") > CUTTINGS_PER_ANCHOR).alias("many"))
+    chosen = written(kinds.join(sizes, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "same", "place", "copies", "many")).alias("found"), F.sum("copies").alias("n")), "repeated-passages")
+    cuttings = compressed(packed).join(chosen, "doc_id").mapInPandas(
+        cut, "key long, anchor long, same long, copy int, bytes binary")
+    tasks = int(chosen.agg(F.sum("n")).first()[0] or 0) // CUTTINGS_PER_TASK + 1
+    found = (cuttings.repartition(max(tasks, 6), "key").mapInPandas(search, "anchor long, same long, first int, last int")
+             .groupBy("anchor", "same").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    origin = F.col("place") - REACH
+    return places.join(found, ["anchor", "same"]).select(
+        "doc_id", (origin + F.col("first")).alias("start"), (origin + F.col("last") + PASSAGE_BYTES).alias("stop"))
 
 
 def compressed(documents: DataFrame) -> DataFrame:
