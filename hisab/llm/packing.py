@@ -10,6 +10,8 @@ padding.
 
 Each task packs the documents that it reads in blocks of bounded size, so
 nothing is shuffled and a frequent source or a long document changes nothing.
+The sequences of a block are numbered by where their tokens stood in the input,
+so that an input in mixed order gives a mixed order of sequences.
 """
 
 from __future__ import annotations
@@ -115,12 +117,24 @@ def place(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, in
     return pieces
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def in_input_order(pieces: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """The pieces with their sequences numbered by the mean place of their tokens' documents."""
+    if not pieces:
+        return pieces
+    doc, _, length, to, _ = np.array(pieces, dtype=np.int64).T
+    mean = np.bincount(to, doc * length) / np.bincount(to, length)
+    number = np.argsort(np.argsort(mean, kind="stable")).tolist()
+    return [(d, s, n, number[t], at) for d, s, n, t, at in pieces]
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS,
+                   block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts there, its length, its sequence and the offset in it.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
     text is its end token alone; repeated rows are packed each; an empty table
-    gives an empty result.
+    gives an empty result.  Documents move within a block of ``block_tokens``
+    only: larger blocks balance better, smaller ones keep the input's order.
     """
     ship_to_workers(documents.sparkSession)
 
@@ -130,7 +144,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUEN
 
         def flush() -> Iterator[pd.DataFrame]:
             nonlocal following
-            placed = place([len(ids) for _, _, _, ids in block], size)
+            placed = in_input_order(place([len(ids) for _, _, _, ids in block], size))
             rows = [(block[d][0], block[d][1] + s, n, zlib.crc32(block[d][3][s:s + n].tobytes()), block[d][2],
                      following + to, at) for d, s, n, to, at in placed]
             following += 1 + max((to for *_, to, _ in placed), default=-1)
@@ -142,7 +156,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SEQUEN
                 for start in range(0, len(ids), size):
                     block.append((doc_id, start, len(ids), ids[start:start + size]))
                 held += len(ids)
-                if held >= BLOCK_TOKENS:
+                if held >= block_tokens:
                     yield from flush()
                     block, held = [], 0
         yield from flush()

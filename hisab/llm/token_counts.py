@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -39,9 +40,9 @@ class LastTokens:
     def _apart(self, before: str, last: str) -> bool:
         return [t.value for t in self.model.tokenize(before + last)] == [x for x in (before, last) if x]
 
-    def counts(self, piece: str) -> list[int]:
-        """counts[j]: tokens of ``piece[:j]``."""
-        counts, last = [0], [""]
+    def counts(self, piece: str, budget: float = inf) -> list[int]:
+        """counts[j]: tokens of ``piece[:j]``; it ends early where all longer prefixes need more than ``budget``."""
+        counts, last, over = [0], [""], 0
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
@@ -49,6 +50,9 @@ class LastTokens:
                     break
             counts.append(counts[start] + 1)
             last.append(token)
+            over = over + 1 if counts[-1] > budget else 0
+            if over == self.longest:  # a longer prefix adds a token to one of these
+                break
         return counts
 
 
@@ -70,31 +74,41 @@ class PrefixCounts:
     def total(self) -> int:
         return int(self.tokens[-1])
 
-    def _inside(self, chunk: str) -> list[int]:
-        """Counts at every character prefix of one chunk, special tokens' strings taken as the tokenizer takes them."""
+    def _inside(self, chunk: str, budget: float = inf) -> list[int]:
+        """Counts at every character prefix of one chunk, special tokens' strings taken as the tokenizer takes them.
+
+        The list ends early where all longer prefixes need more than ``budget``.
+        """
         tokenizer, counts = load_tokenizer(self.path), [0]
         special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
         parts = re.split(f"({special})", chunk) if special else [chunk]
         for plain, token in zip(parts[::2], [*parts[1::2], ""], strict=True):
             before = counts[-1]
-            counts += [before + n for n in self._plain(plain)[1:]]
+            found = self._plain(plain, budget - before)
+            counts += [before + n for n in found[1:]]
+            if len(found) <= len(plain):
+                break
             if token:  # while it is incomplete, its characters are ordinary text
                 cut = (tokenizer.encode(plain + token[:n], add_special_tokens=False) for n in range(1, len(token)))
                 counts += [*(before + len(e) for e in cut), counts[-1] + 1]
         return counts
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str, budget: float) -> list[int]:
         table, counts = last_tokens(self.path), [0]
         total, run, before_run = 0, "", 0
         for piece, (start, end) in load_tokenizer(self.path).pre_tokenizer.pre_tokenize_str(text):
-            source, row = text[start:end], table.counts(piece)
+            if (before_run if run else total) > budget:
+                break
+            source, row = text[start:end], table.counts(piece, budget - total)
             ends = np.cumsum([len(c.encode()) for c in source])
-            inside = [total + row[n] for n in ends]
+            inside = [total + row[n] for n in ends[ends < len(row)]]
             if run and source[0].isspace():  # white space that ends the prefix belongs to the white space before it
                 inside[0] = before_run + table.counts(run + piece[:ends[0]])[-1]
             if source in ("'re", "'ve", "'ll"):  # cut short, the apostrophe stands alone
                 inside[1] = total + 2
             counts += inside
+            if len(row) <= len(piece):
+                break
             run, before_run = (piece, total) if source.isspace() else ("", 0)
             total += row[-1]
         return counts
@@ -113,7 +127,7 @@ class PrefixCounts:
         chars = sum(map(len, self.chunks[:at]))
         if at >= len(self.chunks):
             return chars
-        inside = self._inside(self.chunks[at])
+        inside = self._inside(self.chunks[at], budget - int(self.tokens[at]))
         return chars + max(j for j, n in enumerate(inside) if self.tokens[at] + n <= budget)
 
 

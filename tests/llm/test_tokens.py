@@ -49,6 +49,25 @@ def test_every_prefix_is_exact(text, budget):
     assert prefixes.longest_prefix(budget) == max(n for n, c in enumerate(counts) if c <= budget)
 
 
+@pytest.mark.parametrize("text", ["ab" * 4000, "a\tb " * 2000, "".join(map(str, range(3000))), "x" + "\t" * 3000 + "y", "é漢" * 2000])
+def test_counting_stops_where_the_budget_is_spent(text):
+    prefixes = PrefixCounts(text, BYTES)
+    every = prefixes._inside(text)
+    for budget in (0, 1, 50, prefixes.total - 1):
+        assert prefixes.longest_prefix(budget) == max(n for n, c in enumerate(every) if c <= budget)
+    assert len(prefixes._inside(text, 2)) < len(text) / 2
+
+
+def test_sequences_follow_the_input(make_documents):
+    documents = make_documents([(i, "word " * (1 + i * 37 % 400)) for i in range(2000)]).coalesce(1)
+    rows = pack_documents(documents, WORDS, block_tokens=16 * 2048).select("doc_id", "sequence_id").collect()
+    first = {}
+    for r in rows:
+        first.setdefault(r.sequence_id // 32, []).append(r.doc_id)
+    middles = [np.mean(first[k]) for k in sorted(first)]
+    assert middles == sorted(middles) and len(middles) > 4
+
+
 def test_document_counts(make_documents):
     rows = count_tokens(make_documents(list(enumerate(ODD_TEXTS))), BYTES, limit=100).collect()
     for row in rows:
