@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from hisab.llm.graphs import in_written_order, written
 from hisab.llm.mixing import mix_sources
 from hisab.llm.ngram_join import link_similar
-from hisab.llm.packing import pack_documents
+from hisab.llm.packing import SEQUENCE_TOKENS, pack_documents
 from hisab.llm.pseudonyms import pseudonymise, session_key
 from hisab.llm.token_counts import tokenizer_file
 from hisab.llm.toxicity import THRESHOLD, score_toxicity, train_on_labels
 from hisab.sources.tables import read_table
 
+MIXED_TOKENS = 128 * SEQUENCE_TOKENS  # packing moves documents no further, so that sources stay mixed
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
@@ -45,7 +47,7 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' places in training sequences, which follow the order of the table ``docs``."""
-    return pack_documents(in_written_order(docs), tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(in_written_order(docs), tokenizer_file("word_bpe_49k.json"), block_tokens=MIXED_TOKENS)
 
 
 STAGES = [
