@@ -191,19 +191,22 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             first, last = repeated_starts(columns)
             yield pd.concat(rows, ignore_index=True).assign(first=first, last=last)[first >= 0]
 
-    every = packed.mapInPandas(find, "anchor long, same long, doc_id long, place long")
-    repeated = every.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # What is joined by anchor is a written table each time: Spark splits a join's frequent key only if neither side is aggregated there.
+    every = written(packed.mapInPandas(find, "anchor long, same long, doc_id long, place long"), "repeated-passages")
+    repeated = written(every.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-passages")
     places = written(every.join(repeated, "anchor"), "repeated-passages")
-    kinds = places.groupBy("anchor", "same").agg(
-        F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
-    sizes = kinds.groupBy("anchor").agg((F.sum("copies") > CUTTINGS_PER_ANCHOR).alias("many"))
-    chosen = written(kinds.join(sizes, "anchor").groupBy("doc_id").agg(
+    kinds = written(places.groupBy("anchor", "same").agg(
+        F.least(F.count(F.lit(1)), F.lit(2)).alias("copies"), F.min("doc_id").alias("doc_id"),
+        F.min_by("place", "doc_id").alias("place")), "repeated-passages")
+    frequent = written(kinds.groupBy("anchor").agg(F.sum("copies").alias("n")).filter(F.col("n") > CUTTINGS_PER_ANCHOR).select(
+        "anchor", F.lit(True).alias("many")), "repeated-passages")
+    chosen = written(kinds.join(frequent, "anchor", "left").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "same", "place", "copies", "many")).alias("found"), F.sum("copies").alias("n")), "repeated-passages")
     cuttings = compressed(packed).join(chosen, "doc_id").mapInPandas(
         cut, "key long, anchor long, same long, copy int, bytes binary")
     tasks = int(chosen.agg(F.sum("n")).first()[0] or 0) // CUTTINGS_PER_TASK + 1
-    found = (cuttings.repartition(max(tasks, 6), "key").mapInPandas(search, "anchor long, same long, first int, last int")
-             .groupBy("anchor", "same").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    found = written(cuttings.repartition(max(tasks, 6), "key").mapInPandas(search, "anchor long, same long, first int, last int")
+                    .groupBy("anchor", "same").agg(F.min("first").alias("first"), F.max("last").alias("last")), "repeated-passages")
     origin = F.col("place") - REACH
     return places.join(found, ["anchor", "same"]).select(
         "doc_id", (origin + F.col("first")).alias("start"), (origin + F.col("last") + PASSAGE_BYTES).alias("stop"))
