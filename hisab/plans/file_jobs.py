@@ -6,10 +6,11 @@ run folder under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hisab.operators import audits, categories, exports, imports, posting
+from hisab.operators.ranking import position_within
 from hisab.session import run_folder
 from hisab.sources import csv_files, json_files
 from hisab.sources.tables import open_tables
@@ -124,10 +125,7 @@ def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None)
     out_dir = out_dir or run_folder(spark, "csv-round-trip")
     flat = _flat(spark, folder).withColumn("year", F.year("date"))
     csv_files.write_csv_by_year(flat.drop("year"), out_dir)
-    # A ledger-year is one file written by one task, so numbering its lines in a
-    # window over that ledger-year holds no more than the writer already did.
-    in_file = Window.partitionBy("ledger_id", "year").orderBy("kind_order", "seq")
-    written = flat.withColumn("line", F.row_number().over(in_file).cast("int"))
+    written = position_within(flat, ["ledger_id", "year"], "seq", "seq", "line", leading_cols=["kind_order"])
     docs = read_documents(spark, out_dir).select(
         "ledger_id", "year", F.xxhash64("file_path").alias("doc_id"), F.col("document").alias("content"))
     back = csv_files.type_csv_records(csv_files.tokenize_csv_docs(docs)).join(
