@@ -8,6 +8,7 @@ import json
 import math
 import re
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -185,6 +186,14 @@ def test_csv_round_trip_loses_and_changes_nothing(spark, odd_dir, scratch):
         assert r.records_back == r.records_out and r.mismatches == 0
 
 
+@pytest.mark.parametrize("job,name", [("export_ledgers_csv_by_year", "ledger.csv")])
+def test_exports_cost_one_local_file_per_ledger_and_year(spark, small_dir, scratch, job, name):
+    docs = {(r.ledger_id, r.year): r.document for r in getattr(jobs, job)(spark, small_dir, scratch).collect()}
+    files = {p for p in Path(scratch).glob("ledger_id=*/year=*/*")}
+    assert files == {Path(scratch, f"ledger_id={ledger}", f"year={year}", name) for ledger, year in docs}
+    assert all(docs[int(p.parts[-3][10:]), int(p.parts[-2][5:])] == p.read_bytes().decode() for p in files)
+
+
 def test_json_export_holds_every_record_once(spark, odd_dir, scratch):
     docs = jobs.export_ledgers_json_by_year(spark, odd_dir, f"{scratch}/json").toPandas()
     flat = jobs.flatten_ledger(spark, odd_dir).toPandas()
