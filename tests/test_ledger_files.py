@@ -186,6 +186,30 @@ def test_csv_round_trip_loses_and_changes_nothing(spark, odd_dir, scratch):
         assert r.records_back == r.records_out and r.mismatches == 0
 
 
+def test_csv_round_trip_reads_each_file_once(spark, small_dir, scratch):
+    plan = jobs.csv_round_trip(spark, small_dir, f"{scratch}/csv")._jdf.queryExecution().optimizedPlan().toString()
+    # Whole files and parts of large files are read apart.
+    assert plan.count("_tokenize_batches(") == 2
+
+
+def test_csv_round_trip_finds_changed_and_lost_records(spark, small_dir, scratch, monkeypatch):
+    from hisab.sources import csv_files
+
+    write = csv_files.write_csv_by_year
+
+    def write_and_damage(flat, out_dir):
+        write(flat, out_dir)
+        changed, cut = sorted(p for p in Path(out_dir).glob("ledger_id=*/year=*/*.csv") if p.read_text().count("\n") > 3)[:2]
+        header, first, *rest = changed.read_text().splitlines(keepends=True)
+        changed.write_text("".join([header, first.replace(",", ",x", 4).replace(",x", ",", 2), *rest]))  # damaged for the test
+        cut.write_text("".join(cut.read_text().splitlines(keepends=True)[:-1]))
+
+    monkeypatch.setattr(csv_files, "write_csv_by_year", write_and_damage)
+    rows = jobs.csv_round_trip(spark, small_dir, f"{scratch}/csv").collect()
+    assert sum(r.mismatches for r in rows) == 2
+    assert sum(r.records_out - r.records_back for r in rows) == 1
+
+
 @pytest.mark.parametrize("job,name", [("export_ledgers_csv_by_year", "ledger.csv")])
 def test_exports_cost_one_local_file_per_ledger_and_year(spark, small_dir, scratch, job, name):
     docs = {(r.ledger_id, r.year): r.document for r in getattr(jobs, job)(spark, small_dir, scratch).collect()}
