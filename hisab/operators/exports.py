@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hisab.constants import EXPENSE_RECORD, INCOME_RECORD, INVESTMENT_RECORD
+from hisab.sources import store, year_files
 from hisab.sources.json_files import BALANCES
 
 FLAT_COLUMNS = ["ledger_id", "record_type", "kind_order", "seq", "date", "region", "category", "subcategory",
@@ -95,9 +96,9 @@ def write_json_by_year(lines: DataFrame, out_dir: str) -> None:
     A ledger-year's lines hash to one task and stream into one file in
     (section, seq) order.
     """
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit count keeps adaptive execution from merging the writers into a few tasks.
-    (lines.repartition(writers, "ledger_id", "year")
-     .sortWithinPartitions("ledger_id", "year", "section", "seq")
-     .select("ledger_id", "year", "line")
-     .write.mode("overwrite").partitionBy("ledger_id", "year").text(out_dir))
+    ordered = year_files.by_year(lines.select("ledger_id", "year", "section", "seq", "line"), ["section", "seq"])
+    folder = store.local_path(lines.sparkSession, out_dir)
+    if folder is None:
+        ordered.write.mode("overwrite").partitionBy("ledger_id", "year").text(out_dir)
+    else:
+        year_files.write_local_files(ordered, out_dir, folder, "ledger.json")

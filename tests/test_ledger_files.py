@@ -210,7 +210,7 @@ def test_csv_round_trip_finds_changed_and_lost_records(spark, small_dir, scratch
     assert sum(r.records_out - r.records_back for r in rows) == 1
 
 
-@pytest.mark.parametrize("job,name", [("export_ledgers_csv_by_year", "ledger.csv")])
+@pytest.mark.parametrize("job,name", [("export_ledgers_csv_by_year", "ledger.csv"), ("export_ledgers_json_by_year", "ledger.json")])
 def test_exports_cost_one_local_file_per_ledger_and_year(spark, small_dir, scratch, job, name):
     docs = {(r.ledger_id, r.year): r.document for r in getattr(jobs, job)(spark, small_dir, scratch).collect()}
     files = {p for p in Path(scratch).glob("ledger_id=*/year=*/*")}
