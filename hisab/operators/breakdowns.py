@@ -68,10 +68,13 @@ def drilldown_levels(spending: DataFrame) -> DataFrame:
     Each sum counts for its category, for its subcategory below that, and for
     its sub-subcategory below both.  All levels are one pivot, grouped by the
     names above a key, so every parent gets a grid of its own months and keys.
+    A group's monthly sums are few, however many expenses they stem from, so they
+    are dealt out by group once, and no later step has to move them again.
     """
     names = [F.col(c) for c in ("category", "subcategory", "subsubcategory")]
     keys = F.array(*[F.struct(F.array(*names[:n]).cast("array<string>").alias("parents"), names[n].alias("key")) for n in range(3)])
     rows = spending.select("ledger_id", "month", "amount", F.explode(keys).alias("k")).select("ledger_id", "month", "amount", "k.parents", "k.key")
+    rows = rows.where("ledger_id is not null").repartition("ledger_id", "parents")
     pivot = long_pivot(rows, ["ledger_id", "parents"], "month", "key", "amount", margins=True)
     return pivot.select("ledger_id", (F.size("parents") + 1).alias("level"), F.get("parents", F.lit(0)).alias("parent_category"),
                         F.get("parents", F.lit(1)).alias("parent_subcategory"), "month", "key", "amount")

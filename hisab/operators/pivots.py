@@ -63,9 +63,17 @@ def long_pivot(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_
     """
     group_cols = list(group_cols)
     cells = sum_cells(rows, group_cols, period_col, key_col, measure_col)
-    observed = _period_list(cells, group_cols, period_col, periods)
     per_key = cells.groupBy(*group_cols, key_col).agg(
         F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"))
+    if margins:
+        per_period = cells.groupBy(*group_cols, period_col).agg(F.sum("amount").alias("amount"))
+        per_group = per_period.groupBy(*group_cols).agg(
+            F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"),
+            F.sum("amount").alias("_total"))
+        # Taken from the totals, the periods cost no aggregate of their own.
+        observed = per_group.select(*group_cols, F.array_sort(F.map_keys("_by_period")).alias("_periods"))
+    else:
+        observed = _period_list(cells, group_cols, period_col, periods)
     dense = (_explode_periods(per_key, group_cols, period_col, periods, observed)
              .select(*group_cols, period_col, key_col, _lookup("_by_period", period_col).alias("amount")))
     if not margins:
@@ -76,13 +84,9 @@ def long_pivot(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_
     column_totals = per_key.select(
         *group_cols, null_period.alias(period_col), key_col,
         F.aggregate(F.array_sort(F.map_values("_by_period")), F.lit(0.0), lambda acc, x: acc + x).alias("amount"))
-    per_period = cells.groupBy(*group_cols, period_col).agg(F.sum("amount").alias("amount"))
-    per_group = per_period.groupBy(*group_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"),
-        F.sum("amount").alias("_total"))
-    row_totals = (_explode_periods(per_group, group_cols, period_col, periods, observed)
-                  .select(*group_cols, period_col, null_key.alias(key_col),
-                          _lookup("_by_period", period_col).alias("amount")))
+    own_periods = F.array_sort(F.map_keys("_by_period")) if periods is None else periods()
+    row_totals = per_group.withColumn(period_col, F.explode(own_periods)).select(
+        *group_cols, period_col, null_key.alias(key_col), _lookup("_by_period", period_col).alias("amount"))
     grand = per_group.select(*group_cols, null_period.alias(period_col), null_key.alias(key_col),
                              F.col("_total").alias("amount"))
     return dense.unionByName(row_totals).unionByName(column_totals).unionByName(grand)

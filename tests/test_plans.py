@@ -76,3 +76,11 @@ def test_stored_drilldown_reads_the_expense_log_once(spark, odd_dir, scratch):
     spending = store.read_published(spark, scratch, "monthly_spending")
     levels = breakdowns.drilldown_levels(spending)
     assert not any("expense_entries" in f for f in levels.inputFiles()) and levels.count() == report.count()
+
+
+def test_drilldown_deals_monthly_sums_out_once(spark):
+    from hisab.operators.breakdowns import drilldown_levels
+
+    spending = spark.createDataFrame([], "ledger_id long, month date, category string, subcategory string, subsubcategory string, amount double")
+    plan = drilldown_levels(spending)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
