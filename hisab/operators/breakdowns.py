@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hisab.constants import BD, INVESTMENT
 from hisab.functions.amounts import share_pct
 from hisab.functions.dates import month_start
-from hisab.operators.pivots import long_pivot
+from hisab.operators.pivots import long_pivot, sum_cells
+
 
 def report_measure(region: str | None) -> str:
     """Monthly expense tables show BD in taka and everything else in EUR."""
@@ -52,7 +53,12 @@ def pivot_margins(expenses: DataFrame, year: int | None = None, region: str | No
     kept = filter_expenses(expenses, year=year, region=region)
     rows = kept.select("ledger_id", month_start("date").alias("month"), "category",
                        F.col(report_measure(region)).alias("measure"))
-    return long_pivot(rows, ["ledger_id"], "month", "category", "measure", margins=True)
+    return category_pivot(by_ledger(sum_cells(rows, ["ledger_id"], "month", "category", "measure")))
+
+
+def category_pivot(spending: DataFrame) -> DataFrame:
+    """The month x category pivot with totals, from monthly sums dealt out :func:`by_ledger`."""
+    return long_pivot(spending, ["ledger_id"], "month", "category", "amount", margins=True)
 
 
 def monthly_spending(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
@@ -62,22 +68,34 @@ def monthly_spending(expenses: DataFrame, year: int | None = None, region: str |
         "ledger_id", month_start("date").alias("month"), *names).agg(F.sum(report_measure(region)).alias("amount"))
 
 
+def by_ledger(sums: DataFrame) -> DataFrame:
+    """Sums dealt out by ledger, so that the reports of a ledger need not move them again.
+
+    A ledger has few sums, however many expenses they stem from.
+    """
+    return sums.repartition("ledger_id")
+
+
 def drilldown_levels(spending: DataFrame) -> DataFrame:
-    """The month pivots of all three category levels with margins, from :func:`monthly_spending`.
+    """The month pivots of all three category levels with margins, from :func:`monthly_spending`."""
+    return pivot_levels(by_ledger(spending))
+
+
+def pivot_levels(spending: DataFrame) -> DataFrame:
+    """The month pivots of all three category levels with margins, from monthly sums dealt out :func:`by_ledger`.
 
     Each sum counts for its category, for its subcategory below that, and for
     its sub-subcategory below both.  All levels are one pivot, grouped by the
     names above a key, so every parent gets a grid of its own months and keys.
-    A group's monthly sums are few, however many expenses they stem from, so they
-    are dealt out by group once, and no later step has to move them again.
     """
-    names = [F.col(c) for c in ("category", "subcategory", "subsubcategory")]
-    keys = F.array(*[F.struct(F.array(*names[:n]).cast("array<string>").alias("parents"), names[n].alias("key")) for n in range(3)])
-    rows = spending.select("ledger_id", "month", "amount", F.explode(keys).alias("k")).select("ledger_id", "month", "amount", "k.parents", "k.key")
-    rows = rows.where("ledger_id is not null").repartition("ledger_id", "parents")
-    pivot = long_pivot(rows, ["ledger_id", "parents"], "month", "key", "amount", margins=True)
-    return pivot.select("ledger_id", (F.size("parents") + 1).alias("level"), F.get("parents", F.lit(0)).alias("parent_category"),
-                        F.get("parents", F.lit(1)).alias("parent_subcategory"), "month", "key", "amount")
+    null = F.lit(None).cast("string")
+    levels = [(1, null, null, "category"), (2, F.col("category"), null, "subcategory"),
+              (3, F.col("category"), F.col("subcategory"), "subsubcategory")]
+    cells = F.array(*[F.struct(F.lit(n).alias("level"), parent.alias("parent_category"), below.alias("parent_subcategory"),
+                               F.col(key).alias("key")) for n, parent, below, key in levels])
+    rows = spending.where("ledger_id is not null").select("ledger_id", "month", "amount", F.inline(cells))
+    pivot = long_pivot(rows, ["ledger_id", "level", "parent_category", "parent_subcategory"], "month", "key", "amount", margins=True)
+    return pivot.select("ledger_id", "level", "parent_category", "parent_subcategory", "month", "key", "amount")
 
 
 def expense_drilldown_report(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
@@ -135,20 +153,24 @@ def expense_share(expenses: DataFrame, level: str = "category", year: int | None
 
 
 def spending_share_report(expenses: DataFrame, year: int | None = None, region: str | None = None) -> DataFrame:
-    """Shares at all three levels, each relative to its parent's total, in one aggregation."""
+    """Shares at all three levels, each relative to its parent's total."""
     kept = filter_expenses(expenses, year=year, region=region)
+    sums = kept.groupBy("ledger_id", "category", "subcategory", "subsubcategory").agg(F.sum("amount_eur").alias("amount"))
+    return share_levels(by_ledger(sums))
+
+
+def share_levels(spending: DataFrame) -> DataFrame:
+    """Shares at all three levels, from sums in EUR per category path that are dealt out :func:`by_ledger`."""
     cats = ["category", "subcategory", "subsubcategory"]
-    sums = kept.groupingSets(
-        [["ledger_id", *cats[:n]] for n in (1, 2, 3)], "ledger_id", *cats
-    ).agg(F.sum("amount_eur").alias("amount"), F.grouping_id("ledger_id", *cats).alias("_gid"))
-    # grouping_id bits: 1 = subsubcategory rolled up, 2 = subcategory, 4 = category.
-    level = F.when(F.col("_gid") == 3, 1).when(F.col("_gid") == 1, 2).otherwise(3)
-    shaped = sums.select("ledger_id", level.alias("level"), *cats, "amount")
+    null = F.lit(None).cast("string")
+    paths = F.array(*[F.struct(F.lit(n).alias("level"), *[(F.col(c) if i < n else null).alias(c) for i, c in enumerate(cats)])
+                      for n in (1, 2, 3)])
+    sums = spending.select("ledger_id", "amount", F.inline(paths)).groupBy("ledger_id", "level", *cats).agg(F.sum("amount").alias("amount"))
     parent = Window.partitionBy("ledger_id", "level",
                                 F.when(F.col("level") >= 2, F.col("category")),
                                 F.when(F.col("level") == 3, F.col("subcategory")))
-    return shaped.select("ledger_id", "level", *cats, "amount",
-                         share_pct(F.col("amount"), F.sum("amount").over(parent)).alias("share_pct"))
+    return sums.select("ledger_id", "level", *cats, "amount",
+                       share_pct(F.col("amount"), F.sum("amount").over(parent)).alias("share_pct"))
 
 
 def investment_share(investments: DataFrame, year: int | None = None) -> DataFrame:

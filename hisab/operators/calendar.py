@@ -76,10 +76,13 @@ def daily_pivot(expenses: DataFrame, key_col: str, year: int = 2024, month: int
 
 
 def daily_drilldown_report(expenses: DataFrame, region: str | None = None) -> DataFrame:
-    """Day x category tables with margins for every ledger and month at once."""
+    """Day x category tables with margins for every ledger and month at once.
+
+    A ledger's expenses of one month are dealt out together once; all sums are then made in place.
+    """
     kept = expenses if region is None else expenses.where(F.col("region") == F.lit(region))
     rows = kept.select("ledger_id", month_start("date").alias("month"), F.col("date").alias("day"),
-                       "category", "amount_eur")
+                       "category", "amount_eur").repartition("ledger_id", "month")
     full = long_pivot(rows, ["ledger_id", "month"], "day", "category", "amount_eur", daily_periods("month"),
                       margins=True)
     return full.select(

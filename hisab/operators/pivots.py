@@ -9,15 +9,15 @@ Only the non-empty cells are aggregated from the input rows.  For each
 (group, key) they are folded into a small map of period -> amount, whose
 size is bounded by the calendar (months of the data, or days of one
 month).  Exploding the group's periods against that map gives the dense
-grid without a join, and the margins come from the same small aggregates,
-so the dense grid is produced once and never shuffled.
+grid, which is produced once and never shuffled.  Margins are folded along
+as one more key and one more period, so they take no pass of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hisab.functions.dates import days_of_month
@@ -62,34 +62,37 @@ def long_pivot(rows: DataFrame, group_cols: Sequence[str], period_col: str, key_
     (both null).  Keys and periods of the input must not be null.
     """
     group_cols = list(group_cols)
+    if margins:
+        return _pivot_with_margins(rows, group_cols, period_col, key_col, measure_col, periods)
     cells = sum_cells(rows, group_cols, period_col, key_col, measure_col)
     per_key = cells.groupBy(*group_cols, key_col).agg(
         F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"))
-    if margins:
-        per_period = cells.groupBy(*group_cols, period_col).agg(F.sum("amount").alias("amount"))
-        per_group = per_period.groupBy(*group_cols).agg(
-            F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"),
-            F.sum("amount").alias("_total"))
-        # Taken from the totals, the periods cost no aggregate of their own.
-        observed = per_group.select(*group_cols, F.array_sort(F.map_keys("_by_period")).alias("_periods"))
-    else:
-        observed = _period_list(cells, group_cols, period_col, periods)
-    dense = (_explode_periods(per_key, group_cols, period_col, periods, observed)
-             .select(*group_cols, period_col, key_col, _lookup("_by_period", period_col).alias("amount")))
-    if not margins:
-        return dense
+    observed = _period_list(cells, group_cols, period_col, periods)
+    return (_explode_periods(per_key, group_cols, period_col, periods, observed)
+            .select(*group_cols, period_col, key_col, _lookup("_by_period", period_col).alias("amount")))
+
 
+def _pivot_with_margins(rows: DataFrame, group_cols: list[str], period_col: str, key_col: str, measure_col: str,
+                        periods: Periods | None) -> DataFrame:
+    """The dense grid with totals.
+
+    Every step works within a group, so rows that are already dealt out by
+    group columns are not moved again.
+    """
     null_key = F.lit(None).cast(rows.schema[key_col].dataType)
     null_period = F.lit(None).cast(rows.schema[period_col].dataType)
-    column_totals = per_key.select(
-        *group_cols, null_period.alias(period_col), key_col,
-        F.aggregate(F.array_sort(F.map_values("_by_period")), F.lit(0.0), lambda acc, x: acc + x).alias("amount"))
-    own_periods = F.array_sort(F.map_keys("_by_period")) if periods is None else periods()
-    row_totals = per_group.withColumn(period_col, F.explode(own_periods)).select(
-        *group_cols, period_col, null_key.alias(key_col), _lookup("_by_period", period_col).alias("amount"))
-    grand = per_group.select(*group_cols, null_period.alias(period_col), null_key.alias(key_col),
-                             F.col("_total").alias("amount"))
-    return dense.unionByName(row_totals).unionByName(column_totals).unionByName(grand)
+    both = rows.select(*group_cols, period_col, measure_col, F.explode(F.array(F.col(key_col), null_key)).alias(key_col))
+    per_key = sum_cells(both, group_cols, period_col, key_col, measure_col).groupBy(*group_cols, key_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(period_col, "amount"))).alias("_by_period"), F.sum("amount").alias("_total"))
+    if periods is None:  # the row totals have all periods of their group
+        of_totals = F.when(F.col(key_col).isNull(), F.map_keys("_by_period"))
+        own_periods = F.first(of_totals, ignorenulls=True).over(Window.partitionBy(*group_cols))
+    else:
+        own_periods = periods()
+    dense = per_key.withColumn("_periods", own_periods).withColumn(
+        period_col, F.explode(F.concat("_periods", F.array(null_period))))
+    amount = F.when(F.col(period_col).isNull(), F.col("_total")).otherwise(_lookup("_by_period", period_col))
+    return dense.select(*group_cols, period_col, key_col, amount.alias("amount"))
 
 
 def daily_periods(month_col: str = "month") -> Periods:

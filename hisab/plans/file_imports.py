@@ -70,13 +70,18 @@ def refresh_all_reports(spark: SparkSession, folder: str, root: str | None = Non
     post_entry_batches(spark, folder, root)
     import_files(spark, folder, root)
     posted = read_posted(spark, folder, root)
+    # Monthly sums of each ledger, from which both the drill-down and the shares follow.
+    spending = breakdowns.by_ledger(breakdowns.monthly_spending(posted.expenses)).persist()
     tables = {
-        "expense_drilldown": breakdowns.expense_drilldown_report(posted.expenses),
+        "expense_drilldown": breakdowns.pivot_levels(spending),
         "monthly_trend": cashflow.monthly_trend(cashflow.summary_flows(posted.income, posted.expenses, posted.investments)),
-        "spending_shares": breakdowns.spending_share_report(posted.expenses),
+        "spending_shares": breakdowns.share_levels(spending),
         "daily_drilldown": calendar.daily_drilldown_report(posted.expenses),
         "investment_share": breakdowns.investment_share(posted.investments),
         "investment_report": investments.investment_report(posted.investments.withColumn("entry_id", F.coalesce("entry_id", "seq"))),
     }
-    run_together([lambda name=name, df=df: store.publish(df, root, name) for name, df in tables.items()])
+    try:
+        run_together([lambda name=name, df=df: store.publish(df, root, name) for name, df in tables.items()])
+    finally:
+        spending.unpersist()
     return store.read_published(spark, root, "expense_drilldown")

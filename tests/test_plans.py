@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hisab.operators import breakdowns, posting
+from hisab.operators import breakdowns, calendar, posting
 from hisab.plans import batch_runs, cashflow_jobs, category_jobs, file_jobs, report_jobs, stored_tables
 from hisab.sources import store
 from hisab.sources.tables import open_tables
@@ -84,3 +84,13 @@ def test_drilldown_deals_monthly_sums_out_once(spark):
     spending = spark.createDataFrame([], "ledger_id long, month date, category string, subcategory string, subsubcategory string, amount double")
     plan = drilldown_levels(spending)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_reports_of_a_ledger_move_its_rows_once(spark):
+    """Totals, days and shares are made where the rows were dealt out."""
+    rows = spark.createDataFrame([], "ledger_id long, date date, category string, subcategory string, subsubcategory string, amount_eur double")
+    daily = _plan(calendar.daily_drilldown_report(rows))
+    assert daily.count("Exchange") == 1 and "REPARTITION_BY_COL" in daily
+    dealt = breakdowns.by_ledger(breakdowns.monthly_spending(rows))
+    for report in (breakdowns.pivot_levels, breakdowns.share_levels, breakdowns.category_pivot):
+        assert _plan(report(dealt)).count("Exchange") == 2  # one makes the sums, one deals them out
