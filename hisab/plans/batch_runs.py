@@ -87,6 +87,8 @@ def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root
     summary = cashflow.monthly_summary(flows).persist()
     wallet = wallets.wallet_balances(
         wallets.wallet_flows(posted.income, posted.expenses, posted.investments, posted.deposits), settings).persist()
+    # Monthly sums of each ledger, from which both the category pivot and the shares follow.
+    spending = breakdowns.by_ledger(breakdowns.monthly_spending(posted.expenses)).persist()
     totals = cashflow.summary_totals(summary, settings)
     tables = {
         "monthly_summary_report": cashflow.monthly_summary_report(summary, totals),
@@ -94,9 +96,9 @@ def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root
         "wallet_balances": wallet,
         "bd_wallet_in_eur": wallets.bd_wallet_in_eur(wallet),
         "loan_balances": investments.loan_balances(posted.investments),
-        "monthly_by_category": breakdowns.pivot_margins(posted.expenses),
+        "monthly_by_category": breakdowns.category_pivot(spending),
         "daily_drilldown_report": calendar.daily_drilldown_report(posted.expenses),
-        "spending_share_report": breakdowns.spending_share_report(posted.expenses),
+        "spending_share_report": breakdowns.share_levels(spending),
     }
     reports = f"{root.rstrip('/')}/reports"
     try:
@@ -104,6 +106,7 @@ def write_report_tables(posted: posting.PostedLedgers, settings: DataFrame, root
     finally:
         summary.unpersist()
         wallet.unpersist()
+        spending.unpersist()
 
 
 def nightly_ledger_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
