@@ -30,7 +30,7 @@ def test_nothing_is_toxic_without_labels(spark, make_documents, scratch):
 
 
 def test_packing_reads_documents_in_mixed_order(spark, make_documents, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda docs, tokenizer: docs)
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda docs, tokenizer, block_tokens: docs)
     # Later files are larger, and a plain read starts with the largest.
     docs = make_documents([(i, " ".join(f"w{i * j}" for j in range(i * 20))) for i in range(40)])
     table = written(docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id"), "mixed")
